@@ -42,6 +42,7 @@ def hot_keys(
     df: DataFrame,
     keys: list[str],
     order: str,
+    leading: str | None = None,
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_slices: int = DEFAULT_MAX_SLICES,
@@ -52,9 +53,10 @@ def hot_keys(
     (at most ``max_hot_keys`` rows, by construction) and rebuilt as a local
     frame so the broadcast never re-runs the aggregation.
     """
+    ordered = F.col(order) if leading is None else F.when(~F.col(leading), F.col(order))
     counted = (
         df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(ordered).alias("_lo"), F.max(ordered).alias("_hi"))
         .filter(F.col("_n") > split_rows)
         .orderBy(F.col("_n").desc())
         .limit(max_hot_keys)
@@ -75,9 +77,11 @@ def hot_keys(
 
 
 def _slice_of(order: Column) -> Column:
-    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
-    pos = (order - F.col("_lo")).cast("double") / span
-    return F.least(F.floor(pos * F.col("_slices")).cast("int"), F.col("_slices") - 1)
+    # Double arithmetic: monotone in ``order`` and free of overflow.
+    lo = F.col("_lo").cast("double")
+    span = F.col("_hi").cast("double") - lo + F.lit(1.0)
+    pos = (order.cast("double") - lo) / span
+    return F.greatest(F.least(F.floor(pos * F.col("_slices")).cast("int"), F.col("_slices") - 1), F.lit(0))
 
 
 def running_total(
@@ -87,6 +91,7 @@ def running_total(
     value: str,
     out: str,
     *,
+    leading: str | None = None,
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_slices: int = DEFAULT_MAX_SLICES,
@@ -94,22 +99,34 @@ def running_total(
     """Add ``out`` = sum of ``value`` over the key's rows with ``order`` up
     to and including this row's.  ``order`` must be unique within a key.
     Sums are 64-bit; null values add nothing.
+
+    ``leading`` names a boolean column marking rows that precede all others
+    of their key whatever their ``order`` (for example a saved opening
+    balance); their ``order`` may be null.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     cols = df.columns
     val = F.coalesce(F.col(value).cast("long"), F.lit(0))
-    hot = hot_keys(df, keys, order, split_rows, max_hot_keys, max_slices)
+    hot = hot_keys(df, keys, order, leading, split_rows, max_hot_keys, max_slices)
+    first = [F.col(leading).desc()] if leading is not None else []
 
     if hot is None:
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w = (
+            Window.partitionBy(*keys)
+            .orderBy(*first, F.col(order))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
         return df.withColumn(out, F.sum(val).over(w))
 
     cond = [df[k].eqNullSafe(hot[k]) for k in keys]
+    is_leading = F.coalesce(df[leading], F.lit(False)) if leading is not None else F.lit(False)
     sliced = (
         df.join(F.broadcast(hot), cond, "left")
         .select(
             *[df[c] for c in cols],
-            F.when(F.col("_slices").isNotNull(), _slice_of(F.col(order))).otherwise(F.lit(0)).alias(_SLICE),
+            F.when(F.col("_slices").isNull() | is_leading, F.lit(0))
+            .otherwise(_slice_of(F.col(order)))
+            .alias(_SLICE),
             F.col("_slices").isNotNull().alias("_rt_hot"),
         )
     )
@@ -139,7 +156,7 @@ def running_total(
     )
     w = (
         Window.partitionBy(*keys, _SLICE)
-        .orderBy(F.col(_CARRY).desc(), F.col(order))
+        .orderBy(F.col(_CARRY).desc(), *first, F.col(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (

@@ -244,24 +244,23 @@ def resume_loyalty(rows: DataFrame, balances: DataFrame, **split) -> tuple[DataF
     starts from them without a join; accounts match exactly on customerId.
     """
     purchases = rows.filter(F.col("customerId").isNotNull()).select(
-        "seq", "customerId", reward_points().alias("currentRewardPoints"), F.lit(1).alias("_purchase")
+        "seq",
+        "customerId",
+        reward_points().cast("long").alias("_points"),
+        F.lit(False).alias("_saved"),
     )
-    lo = F.lit(-(2**63)).cast("long")
     saved = balances.select(
-        lo.alias("seq"),
+        F.lit(None).cast("long").alias("seq"),
         "customerId",
-        F.col("totalRewardPoints").alias("_balance"),
-        F.lit(0).alias("_purchase"),
+        F.col("totalRewardPoints").cast("long").alias("_points"),
+        F.lit(True).alias("_saved"),
     )
-    both = purchases.withColumn("_balance", F.col("currentRewardPoints").cast("long")).drop(
-        "currentRewardPoints"
-    ).unionByName(saved.select("seq", "customerId", "_purchase", "_balance"))
-    totals = running_total(both, ["customerId"], "seq", "_balance", "totalRewardPoints", **split)
-    out = (
-        totals.filter(F.col("_purchase") == 1)
-        .select("seq", "customerId", F.col("_balance").cast("int").alias("currentRewardPoints"), "totalRewardPoints")
+    both = purchases.unionByName(saved)
+    totals = running_total(both, ["customerId"], "seq", "_points", "totalRewardPoints", leading="_saved", **split)
+    out = totals.filter(~F.col("_saved")).select(
+        "seq", "customerId", F.col("_points").cast("int").alias("currentRewardPoints"), "totalRewardPoints"
     )
-    new_balances = both.groupBy("customerId").agg(F.sum("_balance").alias("totalRewardPoints"))
+    new_balances = both.groupBy("customerId").agg(F.sum("_points").alias("totalRewardPoints"))
     return out, new_balances
 
 
