@@ -148,7 +148,12 @@ def export(rows: DataFrame) -> DataFrame:
 
 def fanout(raw: DataFrame) -> DataFrame:
     """Masked purchase, pattern and reward per purchase, with the input key."""
-    return topic_rows(decode_for_topics(raw), _fanout_entries(F.col("key")))
+    return fanout_from_decoded(decode_for_topics(raw))
+
+
+def fanout_from_decoded(decoded: DataFrame) -> DataFrame:
+    """The fan-out records (and rejects) of an already decoded frame."""
+    return topic_rows(decoded, _fanout_entries(F.col("key")))
 
 
 def reward_routing(raw: DataFrame, threshold: int = HIGH_POINTS) -> DataFrame:
