@@ -25,12 +25,12 @@ TOP_K = 5
 
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per tick record (copies share ``seq`` and all values)."""
-    return ticks.groupBy("symbol", "seq").agg(
-        F.first("shares").alias("shares"),
-        F.first("industry").alias("industry"),
-        F.first("action").alias("action"),
-    )
+    """One row per tick record (copies share ``seq`` and all values).
+
+    Folding on the whole record keeps the aggregate a hash aggregate and
+    spreads the exchange by record, not by symbol.
+    """
+    return ticks.select("seq", "symbol", "shares", "industry", "action").distinct()
 
 
 def share_volume(ticks: DataFrame) -> DataFrame:

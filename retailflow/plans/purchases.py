@@ -174,12 +174,17 @@ def loyalty_totals(raw: DataFrame, running_topic: str = REWARDS, **split) -> Dat
     masked card.  Totals are summed in arrival order (``seq``).
     """
     d = decode_for_topics(raw)
-    good = d.filter(F.col(REASON).isNull()).withColumn("_name", name_key()).withColumn("_points", reward_points())
-    totals = running_total(good, ["_name"], "seq", "_points", "_total", **split)
+    # Rejected rows ride through the same window pass (under a null name)
+    # so the input is decoded once for both outputs.
+    ok = F.col(REASON).isNull()
+    staged = d.withColumn("_name", F.when(ok, name_key())).withColumn(
+        "_points", F.when(ok, reward_points()).otherwise(F.lit(0))
+    )
+    totals = running_total(staged, ["_name"], "seq", "_points", "_total", **split)
     entries = _fanout_entries(F.col("key")) + [
         (F.lit(running_topic), mask_card("creditCardNumber"), reward_json(F.col("_total")))
     ]
-    return topic_rows(totals, entries).unionByName(reject_rows(d))
+    return topic_rows(totals, entries)
 
 
 def department_changelog(raw: DataFrame) -> DataFrame:

@@ -40,6 +40,8 @@ _JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
 }
 _INT_LO, _INT_HI = -2147483648.0, 2147483647.0
+# Characters JSON treats as insignificant whitespace around a value.
+JSON_BLANKS = " \t\n\r"
 
 
 def _whole_int(text: Column) -> tuple[Column, Column]:
@@ -71,12 +73,13 @@ def decode_purchases(df: DataFrame, value: str = "value", keep: tuple[str, ...]
 
     v = F.col("_v")
     o = F.col("_o")
-    empty = v.isNull() | v.rlike(r"^\s*$") | v.rlike(r"^\s*null\s*$")
+    bare = F.trim(v, F.lit(JSON_BLANKS))
+    empty = v.isNull() | (bare == "") | (bare == "null")
     malformed = (
         o.isNull()
         | o[CORRUPT].isNotNull()
-        | ~v.rlike(r"^\s*\{")
-        | ~v.rlike(r"\}\s*$")
+        | ~bare.startswith(F.lit("{"))
+        | ~bare.endswith(F.lit("}"))
     )
     q_text = o["quantity"]
     q_ok, q_val = _whole_int(q_text)
