@@ -181,3 +181,34 @@ def import_snapshots(snapshots: DataFrame, k: int = TOP_K) -> DataFrame:
         F.col("_e.shares").alias("shares"),
         F.col("_e.industry").alias("industry"),
     )
+
+
+def approx_leaderboard(ticks: DataFrame, error: float = 0.001, k: int = TOP_K) -> DataFrame:
+    """industry, rank, symbol, shares (estimated) from bounded summaries.
+
+    Volumes per industry are summarized with ``1/error`` counters, so every
+    estimate is within ``error * N`` of the exact volume (N = the industry's
+    total).  Each symbol counts under the industry of its first trade.  If
+    fewer than k symbols keep a positive estimate, the smallest symbols of
+    the industry fill the board with estimate 0, which is within the bound
+    because every symbol outside the summary holds less than ``error * N``.
+    """
+    from retailflow.operators.sketches import counters_for, heavy_hitters
+
+    trades = distinct_ticks(ticks.filter(F.col("action") == TRADE))
+    industry_of = trades.groupBy("symbol").agg(F.min_by("industry", "seq").alias("industry"))
+    tagged = trades.select("symbol", "shares").join(industry_of, "symbol")
+    hits = heavy_hitters(tagged, "industry", "symbol", "shares", counters_for(error))
+    by_name = Window.partitionBy("industry").orderBy("symbol")
+    fill = (
+        industry_of.withColumn("_rn", F.row_number().over(by_name))
+        .filter(F.col("_rn") <= k)
+        .select("industry", "symbol", F.lit(0).cast("long").alias("estimate"))
+    )
+    cands = hits.unionByName(fill).groupBy("industry", "symbol").agg(F.max("estimate").alias("shares"))
+    w = Window.partitionBy("industry").orderBy(F.col("shares").desc(), F.col("symbol"))
+    return (
+        cands.withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= k)
+        .select("industry", "rank", "symbol", "shares")
+    )

@@ -1,0 +1,105 @@
+"""Bounded-memory heavy hitters: weighted Misra-Gries summaries.
+
+A summary with ``k`` counters per group estimates every item's total weight
+from below with an error of at most ``N / (k + 1)``, where ``N`` is the
+group's total weight.  Summaries are mergeable (Agarwal et al., "Mergeable
+Summaries", PODS 2012): add the counters of two summaries, then subtract the
+(k+1)-th largest counter from all and keep the positive ones.
+
+The distributed form:
+
+1. each task folds its rows, one Arrow batch at a time, into a summary of at
+   most ``k`` counters per group (``mapInPandas``; memory is bounded by
+   ``k`` plus one batch);
+2. the partial summaries are added per (group, item) with a Spark aggregate;
+3. per group, the (k+1)-th largest sum is subtracted.  Only the ``k + 1``
+   largest sums per group matter for that, and Spark limits each group to
+   them before the exchange.
+
+Every step removes at least ``k + 1`` times what it subtracts from any one
+counter, and never more weight than was added, so the total undercount of an
+item stays below ``N / (k + 1)``.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _reduce(summary: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Keep at most ``k`` counters per group by subtracting the (k+1)-th."""
+    if summary.empty:
+        return summary
+    out = []
+    for _, g in summary.groupby("g", dropna=False, sort=False):
+        if len(g) > k:
+            cut = g["w"].nlargest(k + 1).iloc[-1]
+            g = g.assign(w=g["w"] - cut)
+            g = g[g["w"] > 0]
+        out.append(g)
+    return pd.concat(out, ignore_index=True) if out else summary.iloc[0:0]
+
+
+def _partition_summaries(k: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.DataFrame({"g": pd.Series(dtype=object), "item": pd.Series(dtype=object),
+                                "w": pd.Series(dtype="int64")})
+        for b in batches:
+            part = (
+                b.assign(w=b["w"].fillna(0).astype("int64"))
+                .groupby(["g", "item"], dropna=False, sort=False, as_index=False)["w"]
+                .sum()
+            )
+            merged = (
+                pd.concat([summary, part], ignore_index=True)
+                .groupby(["g", "item"], dropna=False, sort=False, as_index=False)["w"]
+                .sum()
+            )
+            summary = _reduce(merged, k)
+        yield summary
+
+    return fold
+
+
+def heavy_hitters(df: DataFrame, group: str, item: str, weight: str, k: int) -> DataFrame:
+    """group, item, estimate: items that may hold more than N/(k+1) weight.
+
+    ``estimate`` is a lower bound within ``N / (k + 1)`` of the item's total
+    weight in its group.  Weights must be non-negative.
+    """
+    src = df.select(
+        F.col(group).cast("string").alias("g"),
+        F.col(item).cast("string").alias("item"),
+        F.col(weight).cast("long").alias("w"),
+    )
+    schema = T.StructType(
+        [T.StructField("g", T.StringType()), T.StructField("item", T.StringType()), T.StructField("w", T.LongType())]
+    )
+    partial = src.mapInPandas(_partition_summaries(k), schema)
+    merged = partial.groupBy("g", "item").agg(F.sum("w").alias("w"))
+    w = Window.partitionBy("g").orderBy(F.col("w").desc(), F.col("item"))
+    top = merged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k + 1)
+    cut = top.groupBy(F.col("g").alias("_g")).agg(
+        F.max(F.when(F.col("_rn") == k + 1, F.col("w"))).alias("_cut")
+    )
+    kept = top.filter(F.col("_rn") <= k)
+    return (
+        kept.join(cut, kept["g"].eqNullSafe(cut["_g"]))
+        .select(
+            F.col("g").alias(group),
+            F.col("item").alias(item),
+            (F.col("w") - F.coalesce(F.col("_cut"), F.lit(0))).alias("estimate"),
+        )
+        .filter(F.col("estimate") > 0)
+    )
+
+
+def counters_for(error: float) -> int:
+    """Counters per group that keep the undercount below ``error * N``."""
+    return int(math.ceil(1.0 / error))

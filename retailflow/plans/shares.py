@@ -54,3 +54,12 @@ def snapshot_import_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exported snapshots re-ranked, five best entries each."""
     use_utc(spark)
     return R.import_snapshots(read_table(spark, folder, "ranking_snapshots"))
+
+
+# Relative error bound of the approximate leader board.
+APPROX_ERROR = 0.001
+
+
+def approx_share_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-industry top five from bounded summaries (error <= 0.001 * N)."""
+    return R.approx_leaderboard(_ticks(spark, folder), APPROX_ERROR, R.TOP_K)
