@@ -23,6 +23,8 @@ item stays below ``N / (k + 1)``.
 
 from __future__ import annotations
 
+import sys
+
 import math
 from collections.abc import Iterator
 
@@ -30,6 +32,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Python workers receive this module's pandas functions by value, so they run
+# without the package installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _reduce(summary: pd.DataFrame, k: int) -> pd.DataFrame:

@@ -11,12 +11,19 @@ that task.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark import cloudpickle
+
+# Python workers receive this module's pandas functions by value, so they run
+# without the package installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STATE = T.StructType([T.StructField("total", T.LongType())])
 

@@ -97,3 +97,67 @@ def test_department_stream_restores_table(spark, scratch, odd):
     direct = P.department_table(read_table(spark, odd, "purchase_log"))
     cols = table.columns
     assert _rows(table, cols) == _rows(direct.select(cols), cols)
+
+
+from retailflow.operators import rankings as R
+from retailflow.plans import shares as S
+from retailflow.streaming import tables as ST
+
+
+def _two_step_dirs(scratch, table_file, parts=4):
+    base = _stage(scratch, "table-stream")
+    staging, src = os.path.join(base, "staging"), os.path.join(base, "src")
+    os.makedirs(src)
+    files = _split(table_file, staging, parts)
+    return base, src, files
+
+
+def _feed(files, src, upto, start=0):
+    for f in files[start:upto]:
+        os.link(f, os.path.join(src, os.path.basename(f)))
+
+
+@pytest.mark.parametrize("withdrawals", [False, True])
+def test_leaderboard_stream_equals_batch(spark, scratch, odd, withdrawals):
+    base, src, files = _two_step_dirs(scratch, table_path(odd, "share_ticks"))
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    _feed(files, src, 2)
+    ST.run_share_leaderboard(spark, src, out, ckpt, max_files_per_trigger=1, withdrawals=withdrawals).awaitTermination()
+    _feed(files, src, 4, 2)
+    ST.run_share_leaderboard(spark, src, out, ckpt, max_files_per_trigger=1, withdrawals=withdrawals).awaitTermination()
+    cols = ["industry", "rank", "symbol", "shares"]
+    got = _rows(ST.read_latest_version(spark, os.path.join(out, "ranking")), cols)
+    batch = S.top_k_updates(spark, odd) if withdrawals else S.share_leaderboard_job(spark, odd)
+    assert got == _rows(batch, cols)
+    snaps = _rows(ST.read_latest_version(spark, os.path.join(out, "snapshots")), ["industry", "ranking"])
+    exp = _rows(R.snapshot_json(batch), ["industry", "ranking"])
+    assert snaps == exp
+
+
+def test_latest_table_stream_equals_batch(spark, scratch, odd):
+    base, src, files = _two_step_dirs(scratch, table_path(odd, "purchase_rows"))
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    _feed(files, src, 2)
+    ST.run_latest_purchase_table(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    _feed(files, src, 4, 2)
+    ST.run_latest_purchase_table(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = ST.read_latest_table(spark, out)
+    exp = P.latest_purchase_per_card(spark, odd)
+    assert _rows(got, exp.columns) == _rows(exp, exp.columns)
+
+
+def test_changelog_latest_stream(spark, scratch, odd):
+    base, src, files = _two_step_dirs(scratch, table_path(odd, "purchase_log"))
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    _feed(files, src, 4)
+    ST.run_changelog_latest(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    changes = spark.read.parquet(os.path.join(out, "changes"))
+    rows = changes.collect()
+    from collections import Counter
+    assert max(Counter((r.batch_id, r.key) for r in rows).values()) == 1
+    assert len({r.batch_id for r in rows}) == 4
+    every = P.accepted(P.department_changelog(read_table(spark, odd, "purchase_log")))
+    newest = every.groupBy("key").agg({"seq": "max"}).collect()
+    got_seqs = {r.seq for r in rows}
+    # The last change of every key is always published.
+    assert {r["max(seq)"] for r in newest} <= got_seqs
