@@ -10,23 +10,28 @@ from retailflow.sources.tables import read_table
 from retailflow.sources.topics import REJECTS
 
 OUT_TOPIC = "out-topic"
+AUDIT = "audit"
 SRC_TOPIC = "src-topic"
 
 
-def banner_rows(text: DataFrame, topic: str = OUT_TOPIC) -> DataFrame:
+def banner_rows(text: DataFrame, topic: str = OUT_TOPIC, audit: bool = False) -> DataFrame:
     """``topic, key, value, seq, reason``: banners, and rejects for null values.
 
     A null value cannot be upper-cased; it becomes a reject (reason
-    ``null_value``) instead of an output record.
+    ``null_value``) instead of an output record.  With ``audit`` every banner
+    also yields its print line under topic ``audit``, from the same scan.
     """
     is_null = F.col("value").isNull()
-    return text.select(
-        F.when(is_null, F.lit(REJECTS)).otherwise(F.lit(topic)).alias("topic"),
-        F.when(is_null, F.lit(None).cast("string")).otherwise(F.col("key")).alias("key"),
-        banner("value").alias("value"),
-        F.col("seq"),
-        F.when(is_null, F.lit("null_value")).alias("reason"),
-    )
+    none = F.lit(None).cast("string")
+
+    def rec(t, k, v, r):
+        return F.struct(F.lit(t).alias("topic"), k.alias("key"), v.alias("value"), r.alias("reason"))
+
+    out = [rec(topic, F.col("key"), banner("value"), none)]
+    if audit:
+        out.append(rec(AUDIT, none, trace_line(F.col("key"), banner("value")), none))
+    records = F.when(is_null, F.array(rec(REJECTS, none, none, F.lit("null_value")))).otherwise(F.array(*out))
+    return text.select("seq", F.inline(records)).select("topic", "key", "value", "seq", "reason")
 
 
 def audit_lines(text: DataFrame) -> DataFrame:

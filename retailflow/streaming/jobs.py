@@ -55,11 +55,13 @@ def run_purchase_export(
 
 def run_text_banner(
     spark: SparkSession, source: str, out: str, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, audit: bool = True,
 ) -> StreamingQuery:
-    """Banners to out-topic, null values to rejects."""
+    """Banners to out-topic, their print lines to ``audit``, null values to rejects."""
     text = _source(spark, source, "text_log", max_files_per_trigger)
-    return write_stream(banner_rows(text), out, _checkpoint(spark, checkpoint, "text_banner"), "topic", available_now)
+    return write_stream(
+        banner_rows(text, audit=audit), out, _checkpoint(spark, checkpoint, "text_banner"), "topic", available_now
+    )
 
 
 def run_purchase_fanout(

@@ -77,7 +77,20 @@ def test_fanout_stream_equals_batch(spark, scratch, odd):
 def test_text_stream_equals_batch(spark, scratch, odd):
     out = _run_in_two_steps(scratch, table_path(odd, "text_log"), J.run_text_banner, spark)
     cols = ["topic", "key", "value", "seq", "reason"]
-    assert _rows(read_output(spark, out).select(cols), cols) == _rows(X.banner_rows(read_table(spark, odd, "text_log")), cols)
+    streamed = read_output(spark, out).select(cols)
+    text = read_table(spark, odd, "text_log")
+    assert _rows(streamed, cols) == _rows(X.banner_rows(text, audit=True), cols)
+    audit = _rows(read_output(spark, out, "audit").selectExpr("seq", "value AS line"), ["seq", "line"])
+    assert audit == _rows(X.audit_lines(text), ["seq", "line"])
+
+
+def test_export_and_routing_streams(spark, scratch, odd):
+    cols = ["topic", "key", "value", "seq"]
+    out = _run_in_two_steps(scratch, table_path(odd, "purchase_rows"), J.run_purchase_export, spark)
+    assert _rows(read_output(spark, out).select(cols), cols) == _rows(P.export(read_table(spark, odd, "purchase_rows")), cols)
+    out = _run_in_two_steps(scratch, table_path(odd, "purchase_log"), J.run_reward_routing, spark)
+    cols = cols + ["reason"]
+    assert _rows(read_output(spark, out).select(cols), cols) == _rows(P.reward_routing(read_table(spark, odd, "purchase_log")), cols)
 
 
 def test_loyalty_stream_equals_batch_across_restart(spark, scratch, odd):
