@@ -53,6 +53,10 @@ def hot_keys(
     (at most ``max_hot_keys`` rows, by construction) and rebuilt as a local
     frame so the broadcast never re-runs the aggregation.
     """
+    # With no more rows in all than one key may hold, no key is hot; the row
+    # count prunes every column, so it costs far less than the key counts.
+    if df.count() <= split_rows:
+        return None
     ordered = F.col(order) if leading is None else F.when(~F.col(leading), F.col(order))
     counted = (
         df.groupBy(*keys)

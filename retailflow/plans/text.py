@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.text import banner, printer_line, trace_line
-from retailflow.sources.tables import read_table
+from retailflow.sources.tables import read_table, spread
 from retailflow.sources.topics import REJECTS
 
 OUT_TOPIC = "out-topic"
@@ -46,23 +46,27 @@ def printer_lines(text: DataFrame, name: str = SRC_TOPIC) -> DataFrame:
     return text.select("seq", printer_line(F.col("key"), F.col("value"), name).alias("line"))
 
 
+def _text(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "text_log"))
+
+
 def text_banner_job(spark: SparkSession, folder: str) -> DataFrame:
     """Banner records for out-topic."""
-    rows = banner_rows(read_table(spark, folder, "text_log"))
+    rows = banner_rows(_text(spark, folder))
     return rows.filter(F.col("topic") != REJECTS).select("topic", "key", "value", "seq")
 
 
 def text_banner_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Text records that could not be rewritten (null values)."""
-    rows = banner_rows(read_table(spark, folder, "text_log"))
+    rows = banner_rows(_text(spark, folder))
     return rows.filter(F.col("topic") == REJECTS).select("seq", "reason")
 
 
 def trace_records(spark: SparkSession, folder: str) -> DataFrame:
     """Audit lines of the banner stream."""
-    return audit_lines(read_table(spark, folder, "text_log"))
+    return audit_lines(_text(spark, folder))
 
 
 def trace_lines_named(spark: SparkSession, folder: str) -> DataFrame:
     """Audit lines of the raw text stream in the printer's format."""
-    return printer_lines(read_table(spark, folder, "text_log"))
+    return printer_lines(_text(spark, folder))
