@@ -42,3 +42,15 @@ def department_split(df: DataFrame, department: str = "department", branches=DEP
 def merge_streams(*frames: DataFrame) -> DataFrame:
     """Union of frames of one shape, duplicates kept."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def repartition_by_key(df: DataFrame, key: str = "key", partitions: int | None = None) -> DataFrame:
+    """Bring rows with equal keys into one partition before a keyed write.
+
+    Rows are unchanged.  Every row of a key lands in the same partition, so
+    a key holding many rows makes that partition large; do not put this in
+    front of ``groupBy`` or a window, which exchange by key themselves.
+    """
+    if partitions is None:
+        return df.repartition(F.col(key))
+    return df.repartition(partitions, F.col(key))

@@ -26,7 +26,12 @@ from retailflow.operators.projections import (
     reward_tier,
     reward_tiers as _reward_tiers,
 )
-from retailflow.operators.routing import department_predicates, department_split as _department_split, branch_of
+from retailflow.operators.routing import (
+    branch_of,
+    department_predicates,
+    department_split as _department_split,
+    repartition_by_key as _repartition_by_key,
+)
 from retailflow.operators.running import running_total
 from retailflow.operators.tables import latest_by_key, latest_per_batch, shared_keys
 from retailflow.schemas import PURCHASE_FIELDS
@@ -420,7 +425,7 @@ def loyalty_balances_final(spark: SparkSession, folder: str) -> DataFrame:
 def repartition_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases keyed by masked card, placed so equal keys share a partition."""
     keyed = _rows(spark, folder).select("seq", mask_card("creditCardNumber").alias("key"))
-    return keyed.repartition("key")
+    return _repartition_by_key(keyed, "key")
 
 
 def masked_key_collisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,3 +124,15 @@ def split_rejects(decoded: DataFrame, seq: str = "seq") -> tuple[DataFrame, Data
     good = decoded.filter(F.col(REASON).isNull()).drop(REASON)
     bad = decoded.filter(F.col(REASON).isNotNull()).select(seq, REASON)
     return good, bad
+
+
+def fail_on_reject(decoded: DataFrame, seq: str = "seq") -> DataFrame:
+    """Stop with an error at the first rejected record instead of setting it aside.
+
+    The error names the position and the reason, never the payload.  The
+    check sits in a filter so that column pruning cannot drop it.
+    """
+    bad = F.col(REASON).isNotNull()
+    stop = F.raise_error(F.concat(F.lit("undecodable record at seq "), F.col(seq).cast("string"),
+                                  F.lit(": "), F.col(REASON)))
+    return decoded.filter(F.when(bad, stop.cast("boolean")).otherwise(F.lit(True))).drop(REASON)
