@@ -129,3 +129,43 @@ def run_loyalty_totals(
     return write_stream(
         loyalty_stream(raw), out, _checkpoint(spark, checkpoint, "loyalty_totals"), "topic", available_now
     )
+
+
+def run_loyalty_resume(
+    spark: SparkSession, source: str, balances: DataFrame, out: str, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Per-account running totals over typed purchases, opened from saved balances.
+
+    Each purchase meets its account's saved balance in a stream-static join;
+    the state store keeps the running total from then on, so a restart never
+    counts a balance or a purchase twice.  Output rows: seq, customerId,
+    currentRewardPoints, totalRewardPoints.
+    """
+    use_utc(spark)
+    rows = read_topic_stream(spark, source, PURCHASE_ROW, max_files_per_trigger)
+    purchases = rows.filter(F.col("customerId").isNotNull()).select(
+        "seq", "customerId", reward_points().alias("currentRewardPoints")
+    )
+    opened = purchases.join(
+        balances.select("customerId", F.col("totalRewardPoints").alias("_opening")), "customerId", "left"
+    )
+    totals = running_total_stream(opened, "customerId", "seq", "currentRewardPoints", "totalRewardPoints", "_opening")
+    result = totals.select("seq", "customerId", "currentRewardPoints", "totalRewardPoints")
+    return write_stream(result, out, _checkpoint(spark, checkpoint, "loyalty_resume"), None, available_now)
+
+
+def read_new_balances(spark: SparkSession, out: str, balances: DataFrame) -> DataFrame:
+    """The balance table after a resume run: last total per account.
+
+    Accounts without purchases keep their saved balance.
+    """
+    from retailflow.operators.tables import latest_by_key
+
+    last = latest_by_key(
+        spark.read.parquet(out).select("customerId", "seq", "totalRewardPoints"), "customerId", "seq"
+    )
+    saved = balances.select("customerId", F.col("totalRewardPoints").alias("_saved"))
+    return last.join(saved, "customerId", "full").select(
+        "customerId", F.coalesce(F.col("totalRewardPoints"), F.col("_saved")).alias("totalRewardPoints")
+    )

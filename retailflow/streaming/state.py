@@ -28,13 +28,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _STATE = T.StructType([T.StructField("total", T.LongType())])
 
 
-def running_total_stream(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
-    """Append ``out`` = the key's total including this row, across batches."""
+def running_total_stream(
+    df: DataFrame, key: str, order: str, value: str, out: str, initial: str | None = None
+) -> DataFrame:
+    """Append ``out`` = the key's total including this row, across batches.
+
+    ``initial`` names a column holding an opening balance for the key; it is
+    used once, when the key is first seen, and never again after a restart
+    because the running total then comes from the state store.
+    """
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.LongType())])
 
     def update(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = int(state.get[0]) if state.exists else 0
         pdf = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
+        if state.exists:
+            total = int(state.get[0])
+        elif initial is not None and pdf[initial].notna().any():
+            total = int(pdf[initial].dropna().iloc[0])
+        else:
+            total = 0
         sums = pdf[value].fillna(0).astype("int64").cumsum() + total
         pdf[out] = sums.to_numpy()
         state.update((int(sums.iloc[-1]),))

@@ -174,3 +174,19 @@ def test_changelog_latest_stream(spark, scratch, odd):
     got_seqs = {r.seq for r in rows}
     # The last change of every key is always published.
     assert {r["max(seq)"] for r in newest} <= got_seqs
+
+
+def test_loyalty_resume_stream_equals_batch(spark, scratch, odd):
+    balances = read_table(spark, odd, "reward_balances")
+    base, src, files = _two_step_dirs(scratch, table_path(odd, "purchase_rows"))
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    _feed(files, src, 2)
+    J.run_loyalty_resume(spark, src, balances, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    _feed(files, src, 4, 2)
+    J.run_loyalty_resume(spark, src, balances, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    cols = ["seq", "customerId", "currentRewardPoints", "totalRewardPoints"]
+    streamed = _rows(spark.read.parquet(out).select(cols), cols)
+    batch_rows, batch_bal = P.resume_loyalty(read_table(spark, odd, "purchase_rows"), balances)
+    assert streamed == _rows(batch_rows, cols)
+    bal_cols = ["customerId", "totalRewardPoints"]
+    assert _rows(J.read_new_balances(spark, out, balances), bal_cols) == _rows(batch_bal, bal_cols)
