@@ -3,21 +3,22 @@
 A running total is a window sum over ``partitionBy(key).orderBy(order)``.
 Spark evaluates one window partition in one task, so a key that holds a
 large share of all rows (a walk-in account, the ``null,null`` name) would
-land whole in one task.  Hot keys are therefore split into slices of their
-own ``order`` range:
-
-1. one aggregation finds the keys with more than ``split_rows`` rows
-   (at most ``max_hot_keys`` of them, a bounded list that is broadcast);
-2. each hot key's rows get a slice number from their position in the key's
-   ``order`` range; all other rows are slice 0;
-3. the per-slice sums of hot keys are pre-aggregated, and each slice after
-   the first receives one carry row holding the sum of the slices before it;
-4. one window over ``(key, slice)`` sums carry and rows together, and the
-   carry rows are dropped.
-
-There is no join with the data: the carry rows ride in the same exchange as
-the rows they complete.  Partial aggregation does the pre-aggregation, so a
-hot key costs one extra small shuffle instead of one oversized task.
+land whole in one task.  Large inputs are therefore cut into slices of the
+``order`` range, and every key is summed per slice:
+
+1. rows are exchanged by ``(key, slice)``;
+2. a window over ``(key, slice)`` gives each row its running sum within the
+   slice;
+3. a second, narrow pass (Catalyst prunes it to the key, order and value
+   columns) sums each ``(key, slice)``, and a small window over each key's
+   slices gives the carry: the sum of the key's earlier slices;
+4. the carries join back on ``(key, slice)``; the big side is already
+   partitioned and sorted for that join, only the carries move.
+
+A hot key thus spreads over up to ``slices`` tasks and no key is gathered
+in one task.  Inputs of at most ``rows_per_slice`` rows use the plain
+window.  No pass over the data is spent looking for hot keys: the slice
+bounds come from one column of the input (``order_bounds``).
 """
 
 from __future__ import annotations
@@ -26,66 +27,35 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SLICE = "_rt_slice"
-_CARRY = "_rt_carry"
 
-# Rows of one key that one task sorts for the window before the key is split.
-DEFAULT_SPLIT_ROWS = 2_000_000
-# Upper bound on keys split at once (bounds the broadcast list of hot keys).
-DEFAULT_MAX_HOT_KEYS = 1024
-# Upper bound on slices per hot key.
-DEFAULT_MAX_SLICES = 4096
+# Rows per slice on average: what one window task sorts at most for a key
+# that holds every row of its slice.
+DEFAULT_SLICE_ROWS = 2_000_000
+# Upper bound on slices (bounds each key's carry window).
+DEFAULT_MAX_SLICES = 65536
 
 
-def hot_keys(
-    df: DataFrame,
-    keys: list[str],
-    order: str,
-    leading: str | None = None,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_slices: int = DEFAULT_MAX_SLICES,
-) -> DataFrame | None:
-    """Small frame of keys to split: keys, ``lo``, ``hi``, ``slices``.
+def order_bounds(df: DataFrame, order: str) -> tuple[int, object, object]:
+    """(rows, lowest, highest) of ``order``: one pass over one column.
 
-    Returns None when no key exceeds ``split_rows``.  The list is collected
-    (at most ``max_hot_keys`` rows, by construction) and rebuilt as a local
-    frame so the broadcast never re-runs the aggregation.
+    Pass a frame close to the scan (for example the raw table, which has at
+    least as many rows) so the pass reads only that column.
     """
-    # With no more rows in all than one key may hold, no key is hot; the row
-    # count prunes every column, so it costs far less than the key counts.
-    if df.count() <= split_rows:
-        return None
-    ordered = F.col(order) if leading is None else F.when(~F.col(leading), F.col(order))
-    counted = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(ordered).alias("_lo"), F.max(ordered).alias("_hi"))
-        .filter(F.col("_n") > split_rows)
-        .orderBy(F.col("_n").desc())
-        .limit(max_hot_keys)
-    )
-    rows = counted.collect()
-    if not rows:
-        return None
-    spark = df.sparkSession
-    key_fields = [df.schema[k] for k in keys]
-    data = [
-        tuple(r[k] for k in keys)
-        + (r["_lo"], r["_hi"], int(min(max_slices, math.ceil(r["_n"] / split_rows))))
-        for r in rows
-    ]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
-    order_type = df.schema[order].dataType.simpleString()
-    return spark.createDataFrame(data, f"{schema}, _lo {order_type}, _hi {order_type}, _slices int")
-
-
-def _slice_of(order: Column) -> Column:
-    # Double arithmetic: monotone in ``order`` and free of overflow.
-    lo = F.col("_lo").cast("double")
-    span = F.col("_hi").cast("double") - lo + F.lit(1.0)
-    pos = (order.cast("double") - lo) / span
-    return F.greatest(F.least(F.floor(pos * F.col("_slices")).cast("int"), F.col("_slices") - 1), F.lit(0))
+    r = df.agg(F.count(F.lit(1)), F.min(order), F.max(order)).first()
+    return int(r[0]), r[1], r[2]
+
+
+def _filler(dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, T.DateType):
+        return F.lit("1970-01-01").cast(dtype)
+    return F.lit(0).cast(dtype)
 
 
 def running_total(
@@ -96,76 +66,64 @@ def running_total(
     out: str,
     *,
     leading: str | None = None,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    bounds: tuple[int, object, object] | None = None,
+    rows_per_slice: int = DEFAULT_SLICE_ROWS,
     max_slices: int = DEFAULT_MAX_SLICES,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the key's rows with ``order`` up
     to and including this row's.  ``order`` must be unique within a key.
-    Sums are 64-bit; null values add nothing.
+    Sums are 64-bit; null values add nothing; null keys form one group.
 
     ``leading`` names a boolean column marking rows that precede all others
     of their key whatever their ``order`` (for example a saved opening
-    balance); their ``order`` may be null.
+    balance); their ``order`` may be null.  ``bounds`` is ``order_bounds``
+    of the input, or of a frame with at least its rows and order range.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     cols = df.columns
     val = F.coalesce(F.col(value).cast("long"), F.lit(0))
-    hot = hot_keys(df, keys, order, leading, split_rows, max_hot_keys, max_slices)
     first = [F.col(leading).desc()] if leading is not None else []
+    rows, lo, hi = bounds if bounds is not None else order_bounds(df, order)
+    slices = max(1, min(max_slices, math.ceil(rows / max(1, rows_per_slice))))
 
-    if hot is None:
-        w = (
-            Window.partitionBy(*keys)
-            .orderBy(*first, F.col(order))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if slices == 1 or lo is None:
+        w = Window.partitionBy(*keys).orderBy(*first, F.col(order)).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
         )
         return df.withColumn(out, F.sum(val).over(w))
 
-    cond = [df[k].eqNullSafe(hot[k]) for k in keys]
-    is_leading = F.coalesce(df[leading], F.lit(False)) if leading is not None else F.lit(False)
-    sliced = (
-        df.join(F.broadcast(hot), cond, "left")
-        .select(
-            *[df[c] for c in cols],
-            F.when(F.col("_slices").isNull() | is_leading, F.lit(0))
-            .otherwise(_slice_of(F.col(order)))
-            .alias(_SLICE),
-            F.col("_slices").isNotNull().alias("_rt_hot"),
-        )
+    # Non-null stand-ins for the keys (value, is-null flag) so that the carry
+    # join is a plain equi-join on the very columns the rows are exchanged by.
+    part: list[str] = []
+    staged = df
+    for i, k in enumerate(keys):
+        staged = staged.withColumn(f"_rt_k{i}", F.coalesce(F.col(k), _filler(df.schema[k].dataType)))
+        staged = staged.withColumn(f"_rt_n{i}", F.col(k).isNull())
+        part += [f"_rt_k{i}", f"_rt_n{i}"]
+
+    lo_d, span = float(lo), float(hi) - float(lo) + 1.0
+    pos = F.floor((F.col(order).cast("double") - F.lit(lo_d)) / F.lit(span) * F.lit(slices)).cast("int")
+    slice_no = F.greatest(F.least(pos, F.lit(slices - 1)), F.lit(0))
+    if leading is not None:
+        slice_no = F.when(F.coalesce(F.col(leading), F.lit(False)), F.lit(0)).otherwise(slice_no)
+    exchanged = (
+        staged.withColumn(_SLICE, F.coalesce(slice_no, F.lit(0)))
+        .withColumn("_rt_v", val)
+        .repartition(*part, _SLICE)
     )
 
-    # Sum of each hot slice, then the exclusive prefix over slices: the carry
-    # a slice needs from the slices before it.
-    prior = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        sliced.filter(F.col("_rt_hot"))
-        .groupBy(*keys, _SLICE)
-        .agg(F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).alias("_rt_sum"))
-        .withColumn("_rt_prior", F.sum("_rt_sum").over(prior))
-        .filter(F.col("_rt_prior").isNotNull())
+    within = Window.partitionBy(*part, _SLICE).orderBy(*first, F.col(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    running = exchanged.withColumn("_rt_run", F.sum("_rt_v").over(within))
 
-    rows = sliced.select(
-        *cols, _SLICE, F.lit(False).alias(_CARRY), F.coalesce(F.col(value).cast("long"), F.lit(0)).alias("_rt_v")
-    )
-    carry_rows = carries.select(
-        *[
-            (F.col(c) if c in keys else F.lit(None).cast(df.schema[c].dataType)).alias(c)
-            for c in cols
-        ],
-        F.col(_SLICE),
-        F.lit(True).alias(_CARRY),
-        F.col("_rt_prior").alias("_rt_v"),
-    )
-    w = (
-        Window.partitionBy(*keys, _SLICE)
-        .orderBy(F.col(_CARRY).desc(), *first, F.col(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        rows.unionByName(carry_rows)
-        .withColumn(out, F.sum("_rt_v").over(w))
-        .filter(~F.col(_CARRY))
-        .select(*cols, out)
+    prior = Window.partitionBy(*part).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carries = (
+        exchanged.groupBy(*part, _SLICE)
+        .agg(F.sum("_rt_v").alias("_rt_sum"))
+        .withColumn("_rt_carry", F.sum("_rt_sum").over(prior))
+        .filter(F.col("_rt_carry").isNotNull())
+        .select(*part, _SLICE, "_rt_carry")
     )
+    joined = running.join(carries, [*part, _SLICE], "left")
+    return joined.select(*cols, (F.col("_rt_run") + F.coalesce(F.col("_rt_carry"), F.lit(0))).alias(out))

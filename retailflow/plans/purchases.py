@@ -32,7 +32,7 @@ from retailflow.operators.routing import (
     department_split as _department_split,
     repartition_by_key as _repartition_by_key,
 )
-from retailflow.operators.running import running_total
+from retailflow.operators.running import order_bounds, running_total
 from retailflow.operators.tables import latest_by_key, latest_per_batch, shared_keys
 from retailflow.schemas import PURCHASE_FIELDS
 from retailflow.session import use_utc
@@ -185,6 +185,8 @@ def loyalty_totals(raw: DataFrame, running_topic: str = REWARDS, **split) -> Dat
     staged = d.withColumn("_name", F.when(ok, name_key())).withColumn(
         "_points", F.when(ok, reward_points()).otherwise(F.lit(0))
     )
+    # Slice bounds from the raw topic: one column, no decoding.
+    split.setdefault("bounds", order_bounds(raw.select("seq"), "seq"))
     totals = running_total(staged, ["_name"], "seq", "_points", "_total", **split)
     entries = _fanout_entries(F.col("key")) + [
         (F.lit(running_topic), mask_card("creditCardNumber"), reward_json(F.col("_total")))
