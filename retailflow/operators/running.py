@@ -10,8 +10,9 @@ land whole in one task.  Large inputs are therefore cut into slices of the
 2. a window over ``(key, slice)`` gives each row its running sum within the
    slice;
 3. a second, narrow pass (Catalyst prunes it to the key, order and value
-   columns) sums each ``(key, slice)``, and a small window over each key's
-   slices gives the carry: the sum of the key's earlier slices;
+   columns) sums each ``(key, slice)`` with map-side partial aggregation,
+   and a small window over each key's slices gives the carry: the sum of
+   the key's earlier slices;
 4. the carries join back on ``(key, slice)``; the big side is already
    partitioned and sorted for that join, only the carries move.
 
@@ -106,11 +107,8 @@ def running_total(
     slice_no = F.greatest(F.least(pos, F.lit(slices - 1)), F.lit(0))
     if leading is not None:
         slice_no = F.when(F.coalesce(F.col(leading), F.lit(False)), F.lit(0)).otherwise(slice_no)
-    exchanged = (
-        staged.withColumn(_SLICE, F.coalesce(slice_no, F.lit(0)))
-        .withColumn("_rt_v", val)
-        .repartition(*part, _SLICE)
-    )
+    sliced = staged.withColumn(_SLICE, F.coalesce(slice_no, F.lit(0))).withColumn("_rt_v", val)
+    exchanged = sliced.repartition(*part, _SLICE)
 
     within = Window.partitionBy(*part, _SLICE).orderBy(*first, F.col(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -118,8 +116,9 @@ def running_total(
     running = exchanged.withColumn("_rt_run", F.sum("_rt_v").over(within))
 
     prior = Window.partitionBy(*part).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    # Slice sums aggregate map-side before their (small) exchange.
     carries = (
-        exchanged.groupBy(*part, _SLICE)
+        sliced.groupBy(*part, _SLICE)
         .agg(F.sum("_rt_v").alias("_rt_sum"))
         .withColumn("_rt_carry", F.sum("_rt_sum").over(prior))
         .filter(F.col("_rt_carry").isNotNull())
