@@ -15,6 +15,8 @@ Equal volumes: the original fixed-size queue keeps one entry per score, so
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,29 +44,65 @@ def share_volume(ticks: DataFrame) -> DataFrame:
     ).select("symbol", F.coalesce("shares", F.lit(0).cast("long")).alias("shares"), "industry")
 
 
-def current_volume(ticks: DataFrame) -> DataFrame:
+def current_volume(
+    ticks: DataFrame,
+    bounds: tuple[int, object, object] | None = None,
+    rows_per_slice: int = 2_000_000,
+    max_slices: int = 65536,
+) -> DataFrame:
     """Volumes that count now: trades after the symbol's last withdraw.
 
     A symbol whose last record is a withdraw is absent.  Its industry is that
     of its first record of any action.
+
+    Ticks are exchanged once by ``(symbol, slice of seq)``: copies share a
+    seq and so a slice, and are folded in place; each slice finds its last
+    withdraw and sums the trades after it without another exchange.  The
+    per-slice summaries (at most ``slices`` per symbol) then combine per
+    symbol.  A busy symbol is spread over its slices; nothing joins the
+    ticks with a per-symbol table.
     """
-    recs = distinct_ticks(ticks)
-    per_symbol = recs.groupBy("symbol").agg(
-        F.min_by("industry", "seq").alias("industry"),
-        F.max(F.when(F.col("action") == WITHDRAW, F.col("seq"))).alias("_withdrawn_at"),
+    from retailflow.operators.running import order_bounds
+
+    rows, lo, hi = bounds if bounds is not None else order_bounds(ticks, "seq")
+    slices = max(1, min(max_slices, math.ceil(rows / max(1, rows_per_slice))))
+    if lo is None:
+        lo, hi = 0, 0
+    span = float(hi) - float(lo) + 1.0
+    pos = F.floor((F.col("seq").cast("double") - F.lit(float(lo))) / F.lit(span) * F.lit(slices)).cast("int")
+    cols = ["seq", "symbol", "shares", "industry", "action"]
+    recs = (
+        ticks.select(*cols, F.greatest(F.least(pos, F.lit(slices - 1)), F.lit(0)).alias("_slice"))
+        .repartition("symbol", "_slice")
+        .distinct()
+    )
+    is_trade = F.col("action") == TRADE
+    in_slice = Window.partitionBy("symbol", "_slice")
+    recs = recs.withColumn("_w", F.max(F.when(F.col("action") == WITHDRAW, F.col("seq"))).over(in_slice))
+    shares = F.col("shares").cast("long")
+    per_slice = recs.groupBy("symbol", "_slice").agg(
+        F.max("_w").alias("_w"),
+        F.sum(F.when(is_trade, shares)).alias("_total"),
+        F.sum(F.when(is_trade & (F.col("_w").isNull() | (F.col("seq") > F.col("_w"))), shares)).alias("_after"),
+        F.min_by("industry", "seq").alias("_industry"),
+        F.min("seq").alias("_first"),
         F.max_by("action", "seq").alias("_last_action"),
+        F.max("seq").alias("_last"),
     )
-    trades = recs.filter(F.col("action") == TRADE).select("symbol", "seq", "shares")
-    counted = (
-        trades.join(per_symbol.select("symbol", "_withdrawn_at"), "symbol")
-        .filter(F.col("_withdrawn_at").isNull() | (F.col("seq") > F.col("_withdrawn_at")))
-        .groupBy("symbol")
-        .agg(F.sum(F.col("shares").cast("long")).alias("shares"))
+    per_symbol = Window.partitionBy("symbol")
+    last_withdraw_slice = F.max(F.when(F.col("_w").isNotNull(), F.col("_slice"))).over(per_symbol)
+    counted = per_slice.withColumn("_lw", last_withdraw_slice).withColumn(
+        "_counts",
+        F.when(F.col("_lw").isNull() | (F.col("_slice") > F.col("_lw")), F.col("_total"))
+        .when(F.col("_slice") == F.col("_lw"), F.col("_after")),
     )
-    return (
-        per_symbol.filter(F.col("_last_action") != WITHDRAW)
-        .join(counted, "symbol", "left")
-        .select("symbol", F.coalesce("shares", F.lit(0).cast("long")).alias("shares"), "industry")
+    volumes = counted.groupBy("symbol").agg(
+        F.sum("_counts").alias("shares"),
+        F.min_by("_industry", "_first").alias("industry"),
+        F.max_by("_last_action", "_last").alias("_last_action"),
+    )
+    return volumes.filter(F.col("_last_action") != WITHDRAW).select(
+        "symbol", F.coalesce("shares", F.lit(0).cast("long")).alias("shares"), "industry"
     )
 
 
