@@ -44,23 +44,17 @@ def share_volume(ticks: DataFrame) -> DataFrame:
     ).select("symbol", F.coalesce("shares", F.lit(0).cast("long")).alias("shares"), "industry")
 
 
-def current_volume(
+def sliced_ticks(
     ticks: DataFrame,
     bounds: tuple[int, object, object] | None = None,
     rows_per_slice: int = 2_000_000,
     max_slices: int = 65536,
 ) -> DataFrame:
-    """Volumes that count now: trades after the symbol's last withdraw.
-
-    A symbol whose last record is a withdraw is absent.  Its industry is that
-    of its first record of any action.
+    """Distinct tick records with ``_slice``, exchanged by (symbol, slice).
 
-    Ticks are exchanged once by ``(symbol, slice of seq)``: copies share a
-    seq and so a slice, and are folded in place; each slice finds its last
-    withdraw and sums the trades after it without another exchange.  The
-    per-slice summaries (at most ``slices`` per symbol) then combine per
-    symbol.  A busy symbol is spread over its slices; nothing joins the
-    ticks with a per-symbol table.
+    Slices cut the ``seq`` range so that a busy symbol spreads over many
+    tasks; copies share a seq, hence a slice, and fold without a further
+    exchange.
     """
     from retailflow.operators.running import order_bounds
 
@@ -71,11 +65,32 @@ def current_volume(
     span = float(hi) - float(lo) + 1.0
     pos = F.floor((F.col("seq").cast("double") - F.lit(float(lo))) / F.lit(span) * F.lit(slices)).cast("int")
     cols = ["seq", "symbol", "shares", "industry", "action"]
-    recs = (
+    return (
         ticks.select(*cols, F.greatest(F.least(pos, F.lit(slices - 1)), F.lit(0)).alias("_slice"))
         .repartition("symbol", "_slice")
         .distinct()
     )
+
+
+def current_volume(
+    ticks: DataFrame,
+    bounds: tuple[int, object, object] | None = None,
+    rows_per_slice: int = 2_000_000,
+    max_slices: int = 65536,
+) -> DataFrame:
+    """Volumes that count now: trades after the symbol's last withdraw.
+
+    A symbol whose last record is a withdraw is absent.  Its industry is that
+    of its first record of any action.
+
+    Ticks are exchanged once by ``(symbol, slice of seq)``: copies share a
+    seq and so a slice, and are folded in place; each slice finds its last
+    withdraw and sums the trades after it without another exchange.  The
+    per-slice summaries (at most ``slices`` per symbol) then combine per
+    symbol.  A busy symbol is spread over its slices; nothing joins the
+    ticks with a per-symbol table.
+    """
+    recs = sliced_ticks(ticks, bounds, rows_per_slice, max_slices)
     is_trade = F.col("action") == TRADE
     in_slice = Window.partitionBy("symbol", "_slice")
     recs = recs.withColumn("_w", F.max(F.when(F.col("action") == WITHDRAW, F.col("seq"))).over(in_slice))
@@ -233,9 +248,22 @@ def approx_leaderboard(ticks: DataFrame, error: float = 0.001, k: int = TOP_K) -
     """
     from retailflow.operators.sketches import counters_for, heavy_hitters
 
-    trades = distinct_ticks(ticks.filter(F.col("action") == TRADE))
-    industry_of = trades.groupBy("symbol").agg(F.min_by("industry", "seq").alias("industry"))
-    tagged = trades.select("symbol", "shares").join(industry_of, "symbol")
+    # Exact sums per (symbol, slice) first: the summaries then read one row
+    # per symbol and slice, and tagging each with its symbol's industry is a
+    # join of small tables (a busy symbol has at most one row per slice).
+    per_slice = (
+        sliced_ticks(ticks.filter(F.col("action") == TRADE))
+        .groupBy("symbol", "_slice")
+        .agg(
+            F.sum(F.col("shares").cast("long")).alias("_w"),
+            F.min_by("industry", "seq").alias("_industry"),
+            F.min("seq").alias("_first"),
+        )
+    )
+    industry_of = per_slice.groupBy("symbol").agg(F.min_by("_industry", "_first").alias("industry"))
+    tagged = per_slice.select("symbol", F.coalesce("_w", F.lit(0).cast("long")).alias("shares")).join(
+        industry_of, "symbol"
+    )
     hits = heavy_hitters(tagged, "industry", "symbol", "shares", counters_for(error))
     by_name = Window.partitionBy("industry").orderBy("symbol")
     fill = (
