@@ -43,3 +43,30 @@ def test_fail_on_reject_stops_without_payload(spark):
     assert "1111-2222" not in str(err.value)
     ok = spark.createDataFrame([(1, '{"quantity":1}')], "seq long, value string")
     assert fail_on_reject(decode_purchases(ok)).count() == 1
+
+
+def test_running_total_matches_brute_force(spark):
+    import random
+    from collections import defaultdict
+
+    from retailflow.operators.running import running_total
+
+    rnd = random.Random(11)
+    rows = []
+    for seq in range(1, 1501):
+        # A third of the rows share one hot key; some keys and values are null.
+        name = "hot" if rnd.random() < 0.34 else rnd.choice(["a", "b", None, "c", ""])
+        rows.append((seq * 7, name, rnd.choice([1, 2]), rnd.choice([None, 1, 5, -3, 10]), False))
+    rows.append((None, "hot", 1, 100, True))
+    rows.append((None, None, 2, 7, True))
+    df = spark.createDataFrame(rows, "seq long, name string, grp int, v int, lead boolean").repartition(5)
+    totals = defaultdict(int)
+    expected = {}
+    for seq, name, grp, v, lead in sorted(rows, key=lambda r: (not r[4], r[0] or 0)):
+        totals[(name, grp)] += v or 0
+        if seq is not None:
+            expected[seq] = totals[(name, grp)]
+    for per_slice in (10**9, 100, 7):
+        out = running_total(df, ["name", "grp"], "seq", "v", "t", leading="lead", rows_per_slice=per_slice)
+        got = {r.seq: r.t for r in out.filter("seq IS NOT NULL").collect()}
+        assert got == expected, per_slice
