@@ -40,6 +40,49 @@ def kafka_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": "earliest"}
 
 
+def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+    """A Kafka topic as ``seq, key, value, arrived_at`` text records.
+
+    ``seq`` orders records of a one-partition topic by offset; with several
+    partitions pass records through an order of (timestamp, partition,
+    offset) instead.  Needs the Kafka connector on the classpath.
+    """
+    raw = spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topic)).load()
+    return raw.select(
+        F.col("offset").alias("seq"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("arrived_at"),
+    )
+
+
+def write_kafka_topics(
+    rows: DataFrame, bootstrap_servers: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append ``topic, key, value`` rows to their Kafka topics (rejects stay out).
+
+    Kafka's sink delivers at least once; consumers fold repeats by ``seq``,
+    which travels in a record header.
+    """
+    out = rows.filter(F.col("topic") != REJECTS).select(
+        "topic",
+        "key",
+        "value",
+        F.array(F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))).alias(
+            "headers"
+        ),
+    )
+    writer = (
+        out.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("includeHeaders", "true")
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def write_stream(
     df: DataFrame,
     path: str,
