@@ -434,3 +434,9 @@ def masked_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Masked card keys shared by several customer accounts."""
     keyed = _rows(spark, folder).select(mask_card("creditCardNumber").alias("key"), "customerId")
     return shared_keys(keyed, "key", "customerId")
+
+
+def loyalty_resume_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """The balance table after resuming: saved balance plus all points, per account."""
+    _, balances = resume_loyalty(_rows(spark, folder), read_table(spark, folder, "reward_balances"))
+    return balances.select("customerId", F.col("totalRewardPoints").cast("long").alias("totalRewardPoints"))
