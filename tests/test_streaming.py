@@ -190,3 +190,13 @@ def test_loyalty_resume_stream_equals_batch(spark, scratch, odd):
     assert streamed == _rows(batch_rows, cols)
     bal_cols = ["customerId", "totalRewardPoints"]
     assert _rows(J.read_new_balances(spark, out, balances), bal_cols) == _rows(batch_bal, bal_cols)
+
+
+def test_runner_checkpoints_under_the_session_folder(spark, scratch, small):
+    base = _stage(scratch, "default-ckpt")
+    src, out = os.path.join(base, "src"), os.path.join(base, "out")
+    _split(table_path(small, "text_log"), src, 1)
+    J.run_text_banner(spark, src, out).awaitTermination()
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert os.path.isdir(os.path.join(root, "text_banner", "offsets"))
+    assert read_output(spark, out, "out-topic").count() == read_table(spark, small, "text_log").filter("value IS NOT NULL").count()
