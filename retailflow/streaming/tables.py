@@ -237,8 +237,11 @@ def run_changelog_latest(
     changes = P.department_changelog(raw)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # Decode the micro-batch once for both outputs.
+        batch = batch.persist()
         kept = P.accepted(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
         _append(latest_per_batch(kept, "key", "seq", BATCH).drop(BATCH), os.path.join(out, "changes"), batch_id)
         _append(P.rejects(batch), os.path.join(out, REJECTS), batch_id)
+        batch.unpersist()
 
     return _start(changes, publish, _checkpoint(spark, checkpoint, "changelog_latest"), "append", available_now)
