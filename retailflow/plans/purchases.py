@@ -6,7 +6,7 @@ on batch tables and on streams.  Topic jobs produce one frame of
 rejected inputs (topic ``rejects``, with a reason and no payload), so a
 single scan and a single exactly-once sink serve all outputs.
 
-The ``*_query`` style functions at the bottom take a Spark session and a
+The functions at the bottom take a Spark session and a
 folder of tables and return the job's primary output as a batch DataFrame.
 """
 
