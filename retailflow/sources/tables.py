@@ -29,7 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     split; CPU-heavy decoding then runs on one core.  Large inputs already
     have more splits than cores and pass through unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
+    return df if splits >= cores else df.repartition(cores)
