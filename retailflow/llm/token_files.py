@@ -23,10 +23,12 @@ gives no files.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -46,13 +48,19 @@ FOOTER = "<8sQQQQQ"  # magic, bytes of an id, ids, documents, null keys, buckets
 KEYS_IN_BUCKET = 4
 ENCODED_TOGETHER = 20_000
 #: Words whose ids a process remembers at most.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
+#: Words of these letters alone, in lower case, pass a tokenizer's clean-up unchanged.
+PLAIN = "[a-zà-öø-ÿ]+"
+#: ASCII signs but for the apostrophe, which may belong to a word.
+SIGNS = r"[!-&(-/:-@\[-`{-~]*"
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of the words it has seen.
 
-    For tokenizers that drop white space and never join across it.
+    For tokenizers that drop white space and never join across it.  Where the
+    tokenizer also ignores case and parts letters from signs, words differ less:
+    plain letters are encoded without the steps that only other characters need.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -62,25 +70,49 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.known: dict[str, bytes] = {}
+        letters = {**json.loads(tokenizer_json), "normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}
+        self.letters = Tokenizer.from_str(json.dumps(letters))
+        self.parts_letters = all(
+            self.ids_of(self.tokenizer, [stem + signs])[0] == b"".join(self.ids_of(self.letters, [stem.lower()]) + self.ids_of(self.tokenizer, [signs]))
+            for stem, signs in (("Word", ".,"), ("état", "!?"), ("STRASSE", ")"), ("the", "***"), ("ÜBER", "-"))
+        )
+
+    @staticmethod
+    def ids_of(tokenizer, words: list[str]) -> list[bytes]:
+        return [array("I", got.ids).tobytes() for got in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def word_ids(self, words: pa.Array) -> list[bytes]:
+        """Ids of each of the distinct words, four bytes each."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        names = words.to_pylist()
+        new = [i for i, w in enumerate(names) if w not in self.known]
+        plain = pc.match_substring_regex(words.take(pa.array(new, pa.int64())), f"^{PLAIN}$").to_pylist()
+        for tokenizer, kind in ((self.letters, True), (self.tokenizer, False)):
+            own = [names[i] for i, p in zip(new, plain, strict=True) if (p and self.parts_letters) == kind]
+            for at in range(0, len(own), ENCODED_TOGETHER):
+                part = own[at : at + ENCODED_TOGETHER]
+                self.known.update(zip(part, self.ids_of(tokenizer, part), strict=True))
+        return list(map(self.known.__getitem__, names))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a string column, and the number of ids of each text."""
         pieces, codes, firsts = distinct_words(texts)
-        words = pc.utf8_rtrim(pieces, " \n").to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        for at in range(0, len(new), ENCODED_TOGETHER):
-            part = new[at : at + ENCODED_TOGETHER]
-            for word, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(got.ids, "<u4").tobytes()
-        each = [self.known[w] for w in words]
-        ids, counts = np.frombuffer(b"".join(each), "<u4"), np.array([len(e) // 4 for e in each], np.int64)
+        words = pc.utf8_rtrim(pieces, " \n")
+        signs = pa.array([""] * len(words), pa.large_string())
+        if self.parts_letters:
+            parts = pc.extract_regex(pc.utf8_lower(words), f"^(?P<stem>{PLAIN})(?P<signs>{SIGNS})$")
+            words = pc.coalesce(pc.struct_field(parts, "stem"), words)
+            signs = pc.coalesce(pc.struct_field(parts, "signs"), signs)
+        words, signs = words.dictionary_encode(), signs.dictionary_encode()
+        each = self.word_ids(words.dictionary) + self.word_ids(signs.dictionary)
+        ids, counts = np.frombuffer(b"".join(each), "<u4"), np.array(list(map(len, each)), np.int64) // 4
         begins = np.cumsum(counts) - counts
-        n = counts[codes]
+        parts = np.column_stack([words.indices.to_numpy(), signs.indices.to_numpy() + len(words.dictionary)])[codes].ravel()
+        n = counts[parts]
         before = np.concatenate(([0], np.cumsum(n)))
-        where = np.arange(before[-1]) + np.repeat(begins[codes] - before[:-1], n)
-        return ids[where], np.diff(before[firsts])
+        where = np.arange(before[-1]) + np.repeat(begins[parts] - before[:-1], n)
+        return ids[where], np.diff(before[2 * firsts])
 
 
 @lru_cache(1)
