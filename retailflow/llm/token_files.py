@@ -23,7 +23,6 @@ gives no files.
 
 from __future__ import annotations
 
-import json
 import os
 import struct
 import uuid
@@ -64,36 +63,44 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.known: dict[str, bytes] = {}
-        letters = {**json.loads(tokenizer_json), "normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}
-        self.letters = Tokenizer.from_str(json.dumps(letters))
+        # A byte-level model spells letters beyond ASCII in signs of its own.
+        spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelt = {ord(c): spelling.pre_tokenize_str(c)[0][0] for c in "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"}
         self.parts_letters = all(
-            self.ids_of(self.tokenizer, [stem + signs])[0] == b"".join(self.ids_of(self.letters, [stem.lower()]) + self.ids_of(self.tokenizer, [signs]))
+            b"".join(self.any_ids([stem + signs])) == b"".join(self.letter_ids([stem.lower()]) + self.any_ids([signs]))
             for stem, signs in (("Word", ".,"), ("état", "!?"), ("STRASSE", ")"), ("the", "***"), ("ÜBER", "-"))
         )
 
-    @staticmethod
-    def ids_of(tokenizer, words: list[str]) -> list[bytes]:
-        return [array("I", got.ids).tobytes() for got in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def any_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of any words, four bytes each."""
+        return [array("I", got.ids).tobytes() for got in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def letter_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words of plain letters."""
+        cut, spelt = self.tokenizer.model.tokenize, self.spelt
+        return [array("I", [token.id for token in cut(w if w.isascii() else w.translate(spelt))]).tobytes() for w in words]
 
     def word_ids(self, words: pa.Array) -> list[bytes]:
-        """Ids of each of the distinct words, four bytes each."""
+        """Ids of each of the distinct words."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         names = words.to_pylist()
-        new = [i for i, w in enumerate(names) if w not in self.known]
+        ids = list(map(self.known.get, names))
+        new = [i for i, known in enumerate(ids) if known is None]
         plain = pc.match_substring_regex(words.take(pa.array(new, pa.int64())), f"^{PLAIN}$").to_pylist()
-        for tokenizer, kind in ((self.letters, True), (self.tokenizer, False)):
-            own = [names[i] for i, p in zip(new, plain, strict=True) if (p and self.parts_letters) == kind]
+        for encode, kind in ((self.letter_ids, True), (self.any_ids, False)):
+            own = [i for i, p in zip(new, plain, strict=True) if (p and self.parts_letters) == kind]
             for at in range(0, len(own), ENCODED_TOGETHER):
                 part = own[at : at + ENCODED_TOGETHER]
-                self.known.update(zip(part, self.ids_of(tokenizer, part), strict=True))
-        return list(map(self.known.__getitem__, names))
+                for i, got in zip(part, encode([names[i] for i in part]), strict=True):
+                    ids[i] = self.known[names[i]] = got
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a string column, and the number of ids of each text."""
@@ -106,13 +113,20 @@ class WordEncoder:
             signs = pc.coalesce(pc.struct_field(parts, "signs"), signs)
         words, signs = words.dictionary_encode(), signs.dictionary_encode()
         each = self.word_ids(words.dictionary) + self.word_ids(signs.dictionary)
-        ids, counts = np.frombuffer(b"".join(each), "<u4"), np.array(list(map(len, each)), np.int64) // 4
-        begins = np.cumsum(counts) - counts
-        parts = np.column_stack([words.indices.to_numpy(), signs.indices.to_numpy() + len(words.dictionary)])[codes].ravel()
-        n = counts[parts]
-        before = np.concatenate(([0], np.cumsum(n)))
-        where = np.arange(before[-1]) + np.repeat(begins[parts] - before[:-1], n)
-        return ids[where], np.diff(before[2 * firsts])
+        parts = np.column_stack([words.indices.to_numpy(), signs.indices.to_numpy() + len(words.dictionary)]).ravel()
+        ids, ends = gather(np.frombuffer(b"".join(each), "<u4"), np.array(list(map(len, each)), np.int64) // 4, parts)
+        ids, ends = gather(ids, np.diff(ends[::2]), codes)
+        return ids, np.diff(ends[firsts])
+
+
+def gather(values: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``values`` in the wanted order, and where each begins (one more at the end)."""
+    n = sizes[wanted]
+    before = np.concatenate(([0], np.cumsum(n)))
+    shifts = ((np.cumsum(sizes) - sizes)[wanted] - before[:-1]).astype(np.int32 if max(len(values), before[-1]) < 1 << 31 else np.int64)
+    where = np.repeat(shifts, n)
+    where += np.arange(before[-1], dtype=where.dtype)
+    return values[where], before
 
 
 @lru_cache(1)
