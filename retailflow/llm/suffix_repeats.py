@@ -37,41 +37,46 @@ from retailflow.llm.tables import keyed_text, read_documents, text_bytes, text_s
 LENGTH = 50
 GRAM = 12
 #: Tasks' shares of the grams, for each shuffle partition.
-SHARES = 16
+SHARES = 32
 #: Bytes of text settled at a time.
-SLICE = 4 << 20
-ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
+SLICE = 2 << 20
+#: Odd multipliers of the eight-byte words of a string.
+ODD = [np.uint64(pow(0x9E3779B97F4A7C15, i, 1 << 64)) for i in range(1, 8)]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * ODD[3]
-    return x ^ (x >> np.uint64(29))
-
-
-def string_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every start of ``LENGTH`` bytes, a hash of them and the smallest hash of a gram inside."""
-    one = raw.astype(np.uint64) + np.uint64(1)
-    join = lambda a, b, by, odd: a[: len(b) - by] * odd + b[by:]
-    two = join(one, one, 1, ODD[0])
-    four = join(two, two, 2, ODD[1])
-    eight = join(four, four, 4, ODD[2])
-    least = mixed(join(eight, four, 8, ODD[3]))
-    sixteen = join(eight, eight, 8, ODD[3])
-    whole = join(join(sixteen, sixteen, 16, ODD[4]), sixteen, 32, ODD[0])
-    whole = mixed(join(whole, two, 48, ODD[1]))
-    wide = 1
-    while 2 * wide <= LENGTH - GRAM + 1:
+    x ^= x >> np.uint64(29)
+    return x
+
+
+def string_hashes(raw: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
+    """Hashes of the strings of ``length`` bytes at ``starts``, read eight bytes at a time."""
+    total = None
+    for i, at in enumerate([*range(0, length - 8, 8), length - 8]):
+        words = np.ndarray((len(raw) - length + 1,), "<u8", raw, at, (1,))[starts] * ODD[i]
+        total = words if total is None else np.add(total, words, out=total)
+    return mixed(total)
+
+
+def smallest_grams(raw: np.ndarray) -> np.ndarray:
+    """For every start of ``LENGTH`` bytes, the smallest hash of a gram inside them."""
+    least, wide, all_wide = string_hashes(raw, slice(None), GRAM), 1, LENGTH - GRAM + 1
+    while 2 * wide <= all_wide:
         least = np.minimum(least[:-wide], least[wide:])
         wide *= 2
-    rest = LENGTH - GRAM + 1 - wide
-    return whole, np.minimum(least[: len(least) - rest], least[rest:])
+    return np.minimum(least[: len(least) - all_wide + wide], least[all_wide - wide :])
 
 
 def repeats_earlier(raw: np.ndarray, starts: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which of the strings at ``starts`` also start in a document with a smaller key."""
-    order = np.argsort(hashes)
-    equal = hashes[order][1:] == hashes[order][:-1]
-    several = order[np.append(equal, False) | np.append(False, equal)]
+    # The order of the hashes, found by sorting their upper bits together with the place.
+    low = np.uint64((1 << max(1, len(starts).bit_length())) - 1)
+    order = hashes & ~low
+    order |= np.arange(len(starts), dtype=np.uint64)
+    order.sort()
+    equal = (order[1:] ^ order[:-1]) <= low
+    several = (order[np.append(equal, False) | np.append(False, equal)] & low).astype(np.int64)
     found = np.zeros(len(starts), bool)
     if len(several):
         suffixes = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)[starts[several]].view(f"S{LENGTH}").ravel()
@@ -110,14 +115,14 @@ def deal(shares: int):
             raw, offsets = text_bytes(batch.column("text"))
             if len(raw) < LENGTH:
                 continue
-            hashes, grams = string_hashes(raw)
-            row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[: len(hashes)]
+            grams = smallest_grams(raw)
+            row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[: len(grams)]
             starts = np.flatnonzero(np.arange(LENGTH, len(raw) + 1) <= offsets[1:][row])
             if not len(starts):
                 continue
             row = row[starts]
             docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[row]
-            gone = repeats_earlier(raw, starts, hashes[starts], docs)
+            gone = repeats_earlier(raw, starts, string_hashes(raw, slice(None), LENGTH)[starts], docs)
             rows = []
             if gone.any():
                 a, b = stretches(docs[gone], starts[gone], row[gone])
@@ -156,7 +161,7 @@ def settle(group: pa.Table) -> pa.Table:
         places = np.cumsum(sizes + LENGTH - 1) - sizes - LENGTH + 1
         starts = spread(places, sizes)
         docs, at = np.repeat(docs, sizes), spread(begins, sizes)
-        gone = repeats_earlier(raw, starts, string_hashes(raw)[0][starts], docs)
+        gone = repeats_earlier(raw, starts, string_hashes(raw, starts, LENGTH), docs)
         if gone.any():
             docs, at = docs[gone], at[gone]
             a, b = stretches(docs, at)
