@@ -49,8 +49,8 @@ DIGITS = re.compile(r"[0-9]+")
 
 #: Proposals: numbers with any separators, and addresses with their signs spelt out.
 NUMBERS = re.compile(r"[+(]?[0-9](?:[ ().\[\]/-]{0,3}[0-9]){6,18}(?![0-9])")
-SPELT = re.compile(r"[\[( ](?:at|dot)[\]) ]")
-ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64} ?(?:@|\(at\)|\[at\]|at) ?[A-Za-z0-9-]{1,63}(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[A-Za-z0-9-]{1,63})+")
+SPELT = re.compile(r"[\[(](?:at|dot)[\])]| dot ")
+ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}(?:@| at | ?[\[(]at[\])] ?)[A-Za-z0-9-]{1,63}(?:(?:\.| dot | ?[\[(]dot[\])] ?)[A-Za-z0-9-]{1,63})+")
 HINTS = tuple(re.compile(p, re.I) for p in (r"mail|contact|write", r"\bip\b|host|server|address", r"card|visa|credit|account", r"phone|tel|call|fax|mobile"))
 BEFORE = 24
 

@@ -133,7 +133,7 @@ def fit(own: np.ndarray, firsts: np.ndarray, labels: np.ndarray) -> dict:
     ``labels`` has 0 or 1 for each text.
     """
     share = float(labels.mean()) if len(labels) else 0.5
-    if not 0 < share < 1:
+    if not len(labels) or not 0 < share < 1:
         return {"share": share}
     x = with_neighbours(own, firsts)
     middle, spread = x.mean(0), x.std(0)
