@@ -202,7 +202,7 @@ def test_personal_data_in_usual_and_other_forms(spark, data_dir):
         ("email", "a.b@mail.example.org"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999"),
     ]
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text")
-    asked = spark.createDataFrame([(-1, "my mail: jane [at] example [dot] org, thanks"), (-2, "version 3.14 of 2024, lines 12 to 90"), (-3, None)], "doc_id long, text string")
+    asked = spark.createDataFrame([(-1, "my mail: jane.30[at]mail1[dot]example[dot]org thanks"), (-2, "version 3.14 of 2024, lines 12 to 90"), (-3, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in personal_data.find_personal_data(docs.union(asked)).where("doc_id < 0").collect()}
     assert got[-1].n_email == 1 and not got[-2].spans and not got[-3].spans
 
