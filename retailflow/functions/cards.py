@@ -21,7 +21,7 @@ MASK_ALL = "xxxx"
 def mask_card(card: Column | str) -> Column:
     """Masked form of a card column; null stays null."""
     c = F.col(card) if isinstance(card, str) else card
-    groups = F.split(F.regexp_replace(c, "-+$", ""), "-")
+    groups = F.split(F.regexp_replace(c, "-+\\z", ""), "-")
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
         .when(F.size(groups) >= 4, F.concat(F.lit(MASK_PREFIX), F.get(groups, 3)))

@@ -34,8 +34,9 @@ def parse_purchase_date(text: Column) -> Column:
     return (
         F.when(spaced.rlike(r"^\w+ \d+, \d+, "), F.try_to_timestamp(spaced, F.lit(with_comma)))
         .when(spaced.rlike(r"^\w+ \d+, \d+ "), F.try_to_timestamp(spaced, F.lit(without_comma)))
-        # ISO 8601 instants (a 'T' between date and time) follow the cast rules.
-        .when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}T"), F.try_to_timestamp(F.trim(text)))
+        # ISO 8601 instants (a 'T' between date and time) follow the cast rules,
+        # which ask for seconds.
+        .when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}T"), F.try_to_timestamp(F.regexp_replace(F.trim(text), r"(T\d\d:\d\d)(?=$|Z|[+-])", "$1:00")))
     )
 
 

@@ -180,16 +180,21 @@ def import_snapshots(snapshots: DataFrame, k: int = TOP_K) -> DataFrame:
 
     Each element must be a JSON string holding a JSON object; anything else
     is skipped.  Only the first entry (in array order) per distinct shares
-    value counts.  Works within each row with higher-order functions: no
+    value counts.  Shares are 64-bit.  Works within each row with higher-order functions: no
     shuffle, no exploding of the whole array.
     """
-    entries = """
+    # Parsed as the elements of an array, so that text behind a value is seen:
+    # the parser ignores it, a second element or a broken array it does not.
+    def only(text: str) -> str:
+        return f"get(get(filter(array(try_variant_get(try_parse_json(concat('[', {text}, ']')), '$', 'array<variant>')), a -> size(a) = 1), 0), 0)"
+
+    entries = f"""
       transform(
-        coalesce(try_variant_get(try_parse_json(ranking), '$', 'array<variant>'), array()),
+        coalesce(try_variant_get({only("ranking")}, '$', 'array<variant>'), array()),
         (e, i) -> named_struct(
           'pos', i,
           'obj', CASE WHEN schema_of_variant(e) = 'STRING'
-                      THEN try_parse_json(variant_get(e, '$', 'string')) END))
+                      THEN {only("variant_get(e, '$', 'string')")} END))
     """
     fields = """
       transform(
@@ -200,16 +205,18 @@ def import_snapshots(snapshots: DataFrame, k: int = TOP_K) -> DataFrame:
           'industry', try_variant_get(x.obj, '$.industry', 'string'),
           'has_shares', NOT (variant_get(x.obj, '$.shares') IS NULL
                              OR is_variant_null(variant_get(x.obj, '$.shares'))),
-          'shares_num', try_variant_get(x.obj, '$.shares', 'double')))
+          'shares_num', CASE WHEN schema_of_variant(variant_get(x.obj, '$.shares')) <> 'BOOLEAN'
+                             THEN try_variant_get(x.obj, '$.shares', 'double') END,
+          'shares', try_variant_get(x.obj, '$.shares', 'bigint')))
     """
     valid = """
       transform(
         filter(_fields, x -> NOT x.has_shares OR (
             x.shares_num IS NOT NULL AND NOT isnan(x.shares_num)
             AND x.shares_num = floor(x.shares_num)
-            AND x.shares_num BETWEEN -2147483648 AND 2147483647)),
+            AND x.shares IS NOT NULL)),
         x -> named_struct('pos', x.pos, 'symbol', x.symbol, 'industry', x.industry,
-                          'shares', CASE WHEN x.has_shares THEN CAST(x.shares_num AS INT) ELSE 0 END))
+                          'shares', CASE WHEN x.has_shares THEN x.shares ELSE 0L END))
     """
     ordered = """
       array_sort(_valid, (a, b) ->

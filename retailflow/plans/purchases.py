@@ -38,7 +38,7 @@ from retailflow.schemas import PURCHASE_FIELDS
 from retailflow.session import use_utc
 from retailflow.sources.decode import REASON, decode_purchases
 from retailflow.sources.encode import pattern_json, purchase_json, reward_json
-from retailflow.sources.tables import read_table, spread
+from retailflow.sources.tables import read_table
 from retailflow.sources.topics import REJECTS
 
 # Output topics of the purchase jobs.
@@ -293,7 +293,7 @@ def _rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return spread(read_table(spark, folder, "purchase_log"))
+    return read_table(spark, folder, "purchase_log")
 
 
 def purchase_ingest_job(spark: SparkSession, folder: str) -> DataFrame:

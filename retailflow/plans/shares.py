@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailflow.operators import rankings as R
 from retailflow.session import use_utc
@@ -53,7 +54,11 @@ def top_k_updates(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_import_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exported snapshots re-ranked, five best entries each."""
     use_utc(spark)
-    return R.import_snapshots(read_table(spark, folder, "ranking_snapshots"))
+    imported = R.import_snapshots(read_table(spark, folder, "ranking_snapshots"))
+    # The job's table has 32-bit shares; a larger volume stops it, as it must not go missing.
+    fits = F.col("shares").between(-(1 << 31), (1 << 31) - 1)
+    too_large = F.raise_error(F.concat(F.lit("shares beyond 32 bits in snapshot "), F.col("snapshot_id").cast("string")))
+    return imported.withColumn("shares", F.when(fits, F.col("shares").cast("int")).otherwise(too_large.cast("int")))
 
 
 # Relative error bound of the approximate leader board.

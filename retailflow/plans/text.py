@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.text import banner, printer_line, trace_line
-from retailflow.sources.tables import read_table, spread
+from retailflow.sources.tables import read_table
 from retailflow.sources.topics import REJECTS
 
 OUT_TOPIC = "out-topic"
@@ -47,7 +47,7 @@ def printer_lines(text: DataFrame, name: str = SRC_TOPIC) -> DataFrame:
 
 
 def _text(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "text_log"))
+    return read_table(spark, folder, "text_log")
 
 
 def text_banner_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ machine-local folder on its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -44,6 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpoint_for(spark: SparkSession, checkpoint: str | None, job: str, out: str) -> str:
+    """The given checkpoint folder, or one for this job and output under the shared root."""
+    return checkpoint or os.path.join(checkpoint_root(spark), f"{job}-{hashlib.sha256(out.encode()).hexdigest()[:16]}")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under ``spark.checkpoint.dir``."""
     root = checkpoint_root(spark)

@@ -27,26 +27,29 @@ from pyspark.sql import types as T
 from retailflow.functions.wire import parse_purchase_date
 from retailflow.schemas import PURCHASE, PURCHASE_FIELDS
 
-CORRUPT = "_corrupt_record"
 REASON = "reason"
 
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in PURCHASE_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType())]
-)
+_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PURCHASE_FIELDS])
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowUnquotedFieldNames": "true",
+    "allowSingleQuotes": "false",
 }
+# How numbers are written; casts alone would also take forms such as ``2d``.
+NUMBER = r"^[ \t\n\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r]*$"
 _INT_LO, _INT_HI = -2147483648.0, 2147483647.0
 # Characters JSON treats as insignificant whitespace around a value.
 JSON_BLANKS = " \t\n\r"
 
 
+def _number(text: Column) -> Column:
+    """The number a text writes, null where it writes none."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def _whole_int(text: Column) -> tuple[Column, Column]:
     """(is valid, value) for a whole number within the 32-bit range."""
-    num = text.try_cast("double")
+    num = _number(text)
     ok = (
         num.isNotNull()
         & ~F.isnan(num)
@@ -64,27 +67,29 @@ def decode_purchases(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     streaming frames alike; everything runs as built-in expressions.
     """
     v = F.col(value)
-    obj = F.from_json(v, _TEXT_SCHEMA, _JSON_OPTIONS)
+    # Read as the elements of an array, whatever follows the first object is
+    # seen instead of ignored.
+    objects = F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(_TEXT_SCHEMA), _JSON_OPTIONS)
     # The parsed object comes out of a one-element generator so that it is
     # computed once per row: a later filter on any decoded column is pushed
     # down only as far as the generator and reads the parsed fields, instead
     # of inlining a fresh JSON parse for every field it mentions.
-    staged = df.select(*keep, v.alias("_v"), F.explode(F.array(obj)).alias("_o"))
+    staged = df.select(*keep, v.alias("_v"), F.explode(F.array(objects)).alias("_all"))
 
     v = F.col("_v")
-    o = F.col("_o")
+    o = F.get("_all", F.lit(0))
     bare = F.trim(v, F.lit(JSON_BLANKS))
     empty = v.isNull() | (bare == "") | (bare == "null")
     malformed = (
         o.isNull()
-        | o[CORRUPT].isNotNull()
+        | (F.size("_all") != 1)
         | ~bare.startswith(F.lit("{"))
         | ~bare.endswith(F.lit("}"))
     )
     q_text = o["quantity"]
     q_ok, q_val = _whole_int(q_text)
     p_text = o["price"]
-    p_num = p_text.try_cast("double")
+    p_num = _number(p_text)
     d_text = o["purchaseDate"]
     d_val = parse_purchase_date(d_text)
 

@@ -20,21 +20,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in TABLES:
         reader = reader.schema(TABLES[name])
     return reader.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its scan yields fewer splits.
-
-    Parquet splits by row group, so a small input can arrive as a single
-    split; CPU-heavy decoding then runs on one core.  Large inputs already
-    have more splits than cores and pass through unchanged.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's splits.
-        return df
-    return df if splits >= cores else df.repartition(cores)

@@ -2,7 +2,8 @@
 
 Every runner takes the input topic folder, an output folder and a
 checkpoint folder.  Without an explicit checkpoint folder the runner uses
-``<spark.checkpoint.dir>/<job>``, the shared folder the cluster names.
+one of its own for each job and output under ``spark.checkpoint.dir``, the shared
+folder the cluster names.
 """
 
 from __future__ import annotations
@@ -18,17 +19,13 @@ from retailflow.functions.rewards import name_key, reward_points
 from retailflow.plans import purchases as P
 from retailflow.plans.text import banner_rows
 from retailflow.schemas import PURCHASE_ROW, TABLES
-from retailflow.session import checkpoint_root, use_utc
+from retailflow.session import checkpoint_for, use_utc
 from retailflow.sources.decode import REASON
 from retailflow.sources.encode import reward_json
 from retailflow.sources.topics import read_topic_stream, write_stream
 from retailflow.streaming.state import running_total_stream
 
 
-def _checkpoint(spark: SparkSession, checkpoint: str | None, job: str) -> str:
-    return checkpoint or os.path.join(checkpoint_root(spark), job)
-
-
 def _source(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
     use_utc(spark)
     return read_topic_stream(spark, path, TABLES[table], max_files)
@@ -40,7 +37,7 @@ def run_purchase_ingest(
 ) -> StreamingQuery:
     """Typed purchases and rejects, partitioned by ``table``."""
     raw = _source(spark, source, "purchase_log", max_files_per_trigger)
-    return write_stream(P.ingest(raw), out, _checkpoint(spark, checkpoint, "purchase_ingest"), "table", available_now)
+    return write_stream(P.ingest(raw), out, checkpoint_for(spark, checkpoint, "purchase_ingest", out), "table", available_now)
 
 
 def run_purchase_export(
@@ -50,7 +47,7 @@ def run_purchase_export(
     """Masked JSON purchase records appended to a purchases topic folder."""
     use_utc(spark)
     rows = read_topic_stream(spark, source, PURCHASE_ROW, max_files_per_trigger)
-    return write_stream(P.export(rows), out, _checkpoint(spark, checkpoint, "purchase_export"), "topic", available_now)
+    return write_stream(P.export(rows), out, checkpoint_for(spark, checkpoint, "purchase_export", out), "topic", available_now)
 
 
 def run_text_banner(
@@ -60,7 +57,7 @@ def run_text_banner(
     """Banners to out-topic, their print lines to ``audit``, null values to rejects."""
     text = _source(spark, source, "text_log", max_files_per_trigger)
     return write_stream(
-        banner_rows(text, audit=audit), out, _checkpoint(spark, checkpoint, "text_banner"), "topic", available_now
+        banner_rows(text, audit=audit), out, checkpoint_for(spark, checkpoint, "text_banner", out), "topic", available_now
     )
 
 
@@ -70,7 +67,7 @@ def run_purchase_fanout(
 ) -> StreamingQuery:
     """Purchases, patterns and rewards topics plus rejects, one scan."""
     raw = _source(spark, source, "purchase_log", max_files_per_trigger)
-    return write_stream(P.fanout(raw), out, _checkpoint(spark, checkpoint, "purchase_fanout"), "topic", available_now)
+    return write_stream(P.fanout(raw), out, checkpoint_for(spark, checkpoint, "purchase_fanout", out), "topic", available_now)
 
 
 def run_reward_routing(
@@ -80,7 +77,7 @@ def run_reward_routing(
     """The five routed topics plus rejects."""
     raw = _source(spark, source, "purchase_log", max_files_per_trigger)
     return write_stream(
-        P.reward_routing(raw), out, _checkpoint(spark, checkpoint, "reward_routing"), "topic", available_now
+        P.reward_routing(raw), out, checkpoint_for(spark, checkpoint, "reward_routing", out), "topic", available_now
     )
 
 
@@ -95,7 +92,7 @@ def run_department_latest(
     """
     raw = _source(spark, source, "purchase_log", max_files_per_trigger)
     return write_stream(
-        P.department_changelog(raw), out, _checkpoint(spark, checkpoint, "department_latest"), "topic", available_now
+        P.department_changelog(raw), out, checkpoint_for(spark, checkpoint, "department_latest", out), "topic", available_now
     )
 
 
@@ -127,7 +124,7 @@ def run_loyalty_totals(
     """Fan-out plus running totals per customer name kept as streaming state."""
     raw = _source(spark, source, "purchase_log", max_files_per_trigger)
     return write_stream(
-        loyalty_stream(raw), out, _checkpoint(spark, checkpoint, "loyalty_totals"), "topic", available_now
+        loyalty_stream(raw), out, checkpoint_for(spark, checkpoint, "loyalty_totals", out), "topic", available_now
     )
 
 
@@ -152,7 +149,7 @@ def run_loyalty_resume(
     )
     totals = running_total_stream(opened, "customerId", "seq", "currentRewardPoints", "totalRewardPoints", "_opening")
     result = totals.select("seq", "customerId", "currentRewardPoints", "totalRewardPoints")
-    return write_stream(result, out, _checkpoint(spark, checkpoint, "loyalty_resume"), None, available_now)
+    return write_stream(result, out, checkpoint_for(spark, checkpoint, "loyalty_resume", out), None, available_now)
 
 
 def read_new_balances(spark: SparkSession, out: str, balances: DataFrame) -> DataFrame:

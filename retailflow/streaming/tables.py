@@ -1,11 +1,11 @@
 """Streaming tables: leader boards, latest purchase per card, per-batch changelog.
 
 These outputs are tables that change as records arrive, so each micro-batch
-appends its version under ``batch_id`` through ``foreachBatch``.  A retried
-micro-batch recomputes the same rows for the same ``batch_id`` (the state
-store and source offsets are replayed from the checkpoint), so readers fold
-repeats away and a retry never changes what they see; nothing is ever
-deleted.
+writes its version under ``batch_id`` through ``foreachBatch``.  Each attempt at
+a micro-batch writes a folder of its own and is then published by one row in
+``_published``.  Readers take the last published attempt of each batch
+(``read_batches``), so a retry never changes what they see, and a version
+without rows is a version too.  Nothing is ever deleted.
 
 Tick copies are folded with ``dropDuplicates`` on ``(seq, symbol)``, whose
 state grows with distinct records; pass ``dedupe_within`` (a watermark delay
@@ -19,6 +19,8 @@ from __future__ import annotations
 import sys
 
 import os
+import time
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,7 +35,7 @@ from retailflow.operators import rankings as R
 from retailflow.operators.tables import latest_by_key, latest_per_batch
 from retailflow.plans import purchases as P
 from retailflow.schemas import PURCHASE_FIELDS, PURCHASE_ROW, TABLES
-from retailflow.session import checkpoint_root, use_utc
+from retailflow.session import checkpoint_for, use_utc
 from retailflow.operators.projections import mask_cards
 from retailflow.operators.routing import department_split
 from retailflow.sources.topics import REJECTS, read_topic_stream
@@ -43,14 +45,12 @@ from retailflow.sources.topics import REJECTS, read_topic_stream
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+PUBLISHED = "_published"
 # Tick actions, kept here so the per-symbol function pickles on its own.
 _TRADE, _WITHDRAW = R.TRADE, R.WITHDRAW
 
 
-def _checkpoint(spark: SparkSession, checkpoint: str | None, job: str) -> str:
-    return checkpoint or os.path.join(checkpoint_root(spark), job)
-
-
 def _start(df: DataFrame, publish, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
@@ -59,14 +59,23 @@ def _start(df: DataFrame, publish, checkpoint: str, mode: str, available_now: bo
 
 
 def _append(df: DataFrame, path: str, batch_id: int) -> None:
-    df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(path)
+    """Write one attempt at a micro-batch and publish it."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.parquet(os.path.join(path, f"{BATCH}={batch_id}", f"{ATTEMPT}={attempt}"))
+    published = df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias(BATCH), F.lit(attempt).alias(ATTEMPT))
+    published.write.mode("append").parquet(os.path.join(path, PUBLISHED))
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All published micro-batches of a table, each once, with their ``batch_id``."""
+    last = spark.read.parquet(os.path.join(path, PUBLISHED)).groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return spark.read.parquet(path).withColumn(BATCH, F.col(BATCH).cast("long")).join(last, [BATCH, ATTEMPT]).drop(ATTEMPT)
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest micro-batch's version of a table written by these runners."""
-    df = spark.read.parquet(path)
-    newest = df.agg(F.max(BATCH)).first()[0]
-    return df.filter(F.col(BATCH) == newest).drop(BATCH).distinct()
+    """The newest micro-batch's version of a table written by these runners; it may be empty."""
+    newest = spark.read.parquet(os.path.join(path, PUBLISHED)).agg(F.max(BATCH)).first()[0]
+    return read_batches(spark, path).filter(F.col(BATCH) == newest).drop(BATCH)
 
 
 def _dedupe(ticks: DataFrame, dedupe_within: str | None) -> DataFrame:
@@ -189,7 +198,7 @@ def run_share_leaderboard(
         _append(R.snapshot_json(board), os.path.join(out, "snapshots"), batch_id)
 
     job = "top_k_updates" if withdrawals else "share_leaderboard"
-    return _start(volumes, publish, _checkpoint(spark, checkpoint, job), "complete", available_now)
+    return _start(volumes, publish, checkpoint_for(spark, checkpoint, job, out), "complete", available_now)
 
 
 def run_latest_purchase_table(
@@ -214,12 +223,12 @@ def run_latest_purchase_table(
     def publish(batch: DataFrame, batch_id: int) -> None:
         _append(batch, out, batch_id)
 
-    return _start(table, publish, _checkpoint(spark, checkpoint, "latest_purchase_table"), "update", available_now)
+    return _start(table, publish, checkpoint_for(spark, checkpoint, "latest_purchase_table", out), "update", available_now)
 
 
 def read_latest_table(spark: SparkSession, out: str) -> DataFrame:
     """The card table from the updates a latest-purchase stream appended."""
-    updates = spark.read.parquet(out).drop(BATCH)
+    updates = read_batches(spark, out).drop(BATCH)
     return latest_by_key(updates, "key", "seq").select("key", "seq", *PURCHASE_FIELDS)
 
 
@@ -244,4 +253,4 @@ def run_changelog_latest(
         _append(P.rejects(batch), os.path.join(out, REJECTS), batch_id)
         batch.unpersist()
 
-    return _start(changes, publish, _checkpoint(spark, checkpoint, "changelog_latest"), "append", available_now)
+    return _start(changes, publish, checkpoint_for(spark, checkpoint, "changelog_latest", out), "append", available_now)

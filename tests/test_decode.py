@@ -95,3 +95,21 @@ def test_ingest_matches_model_on_odd_rows(spark, odd):
 
 def test_ingest_matches_model_small(spark, small):
     _ingest_vs_model(spark, small)
+
+
+# Made-up payloads that are not one JSON object, or write no number.
+@pytest.mark.parametrize(
+    "payload, reason",
+    [
+        ('{"quantity":1} {"quantity":2}', "malformed"),
+        ('{"quantity":1},{"quantity":2}', "malformed"),
+        ('{"quantity":1}}', "malformed"),
+        ("{'firstName':'A'}", "malformed"),
+        ('{"quantity":"2d"}', "bad_quantity"),
+        ('{"price":"1f"}', "bad_price"),
+        ('{"purchaseDate":"2026-03-05T15:04Z"}', None),
+        ('{firstName:"A","price":"1.5e1"}', None),
+    ],
+)
+def test_only_one_object_with_plain_numbers(spark, payload, reason):
+    assert _decode_one(spark, payload).reason == reason

@@ -90,3 +90,8 @@ def test_trace_lines(spark):
         "[src-topic] Key [null] Value[w]",
         "[src-topic] Key [k2] Value[null]",
     ]
+
+
+def test_mask_reads_a_final_line_feed_as_part_of_the_card(spark):
+    # Made-up card number.
+    assert spark.createDataFrame([("1-2-3-\n",)], "c string").select(mask_card("c")).first()[0] == "xxxx-xxxx-xxxx-\n"

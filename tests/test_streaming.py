@@ -164,7 +164,7 @@ def test_changelog_latest_stream(spark, scratch, odd):
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
     _feed(files, src, 4)
     ST.run_changelog_latest(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    changes = spark.read.parquet(os.path.join(out, "changes"))
+    changes = ST.read_batches(spark, os.path.join(out, "changes"))
     rows = changes.collect()
     from collections import Counter
     assert max(Counter((r.batch_id, r.key) for r in rows).values()) == 1
@@ -198,5 +198,24 @@ def test_runner_checkpoints_under_the_session_folder(spark, scratch, small):
     _split(table_path(small, "text_log"), src, 1)
     J.run_text_banner(spark, src, out).awaitTermination()
     root = spark.conf.get("spark.checkpoint.dir")
-    assert os.path.isdir(os.path.join(root, "text_banner", "offsets"))
+    assert any(n.startswith("text_banner-") for n in os.listdir(root))
     assert read_output(spark, out, "out-topic").count() == read_table(spark, small, "text_log").filter("value IS NOT NULL").count()
+
+
+def test_a_second_output_gets_its_own_checkpoint(spark, scratch, small):
+    base = _stage(scratch, "two-outputs")
+    for name in ("a", "b"):
+        src, out = os.path.join(base, name, "src"), os.path.join(base, name, "out")
+        _split(table_path(small, "text_log"), src, 1)
+        J.run_text_banner(spark, src, out).awaitTermination()
+        assert read_output(spark, out, "out-topic").count() > 0
+
+
+def test_retried_batches_and_empty_versions(spark, scratch):
+    out = os.path.join(_stage(scratch, "retries"), "board")
+    one, none = spark.range(3), spark.range(0)
+    for batch, rows in ((0, one), (1, one), (1, one)):
+        ST._append(rows, out, batch)
+    assert ST.read_batches(spark, out).count() == 6 and ST.read_latest_version(spark, out).count() == 3
+    ST._append(none, out, 2)
+    assert ST.read_latest_version(spark, out).count() == 0
