@@ -37,7 +37,7 @@ from retailflow.llm.tables import keyed_text, read_documents, text_bytes, text_s
 LENGTH = 50
 GRAM = 12
 #: Tasks' shares of the grams, for each shuffle partition.
-SHARES = 32
+SHARES = 4
 #: Bytes of text settled at a time.
 SLICE = 2 << 20
 #: Odd multipliers of the eight-byte words of a string.
@@ -110,7 +110,7 @@ def deal(shares: int):
     """Settle each slice of the scan and pack its first copies for each share of the grams."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=6)
         for batch in text_slices(batches, SLICE):
             raw, offsets = text_bytes(batch.column("text"))
             if len(raw) < LENGTH:
