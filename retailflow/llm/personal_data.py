@@ -159,12 +159,18 @@ def fit_on_sample(docs: DataFrame, most: int = EXAMPLES) -> dict:
 
 
 def threshold(p: np.ndarray, y: np.ndarray) -> float:
-    """The lowest probability from which on at least ``PRECISION`` of the examples are true; 2 if there is none."""
+    """The probability from which on at least ``PRECISION`` of the examples are true; 2 if there is none.
+
+    It lies halfway to the next example that must not pass, and never below a half.
+    """
     order = np.argsort(-p, kind="stable")
     right = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
     last = np.append(p[order][1:] < p[order][:-1], True)[: len(y)]  # equal probabilities pass together
     good = np.flatnonzero((right >= PRECISION) & last)
-    return max(0.5, float(p[order][good[-1]])) if len(good) else 2.0
+    if not len(good):
+        return 2.0
+    below = np.append(p[order], 0.0)
+    return max(0.5, float(below[good[-1]] + below[good[-1] + 1]) / 2)
 
 
 def added(text: str, known: list[tuple[int, int, int]], model: dict) -> list[tuple[int, int, int]]:

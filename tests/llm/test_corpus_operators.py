@@ -17,6 +17,7 @@ from retailflow.llm.mixing import mix_documents, repeat_documents
 from retailflow.llm.near_copies import near_copies
 from retailflow.llm.quality import document_quality, marginals, score_quality
 from retailflow.llm.repeated_lines import remove_repeated_lines
+from retailflow.llm.tables import keyed_text
 from retailflow.llm.token_counts import WORD_MARK, count_tokens, token_counts
 from retailflow.llm.token_files import TokenFile, perfect_hash, read_token_files, slots_of, write_token_files
 
@@ -202,9 +203,10 @@ def test_personal_data_in_usual_and_other_forms(spark, data_dir):
         ("email", "a.b@mail.example.org"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999"),
     ]
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text")
-    asked = spark.createDataFrame([(-1, "my mail: jane.30[at]mail1[dot]example[dot]org thanks"), (-2, "version 3.14 of 2024, lines 12 to 90"), (-3, None)], "doc_id long, text string")
-    got = {r.doc_id: r for r in personal_data.find_personal_data(docs.union(asked)).where("doc_id < 0").collect()}
-    assert got[-1].n_email == 1 and not got[-2].spans and not got[-3].spans
+    model = personal_data.fit_on_sample(keyed_text(docs))
+    found = lambda text: [(personal_data.KINDS[k], text[a:b]) for k, a, b in personal_data.added(text, [], model)]
+    assert found("my mail: jane.30[at]mail1[dot]example[dot]org thanks") == [("email", "jane.30[at]mail1[dot]example[dot]org")]
+    assert not found("version 3.14 of 2024, lines 12 to 90")
 
 
 def test_operators_take_empty_tables_and_odd_keys(spark, empty, docs, with_null_and_repeated_keys):
