@@ -7,10 +7,11 @@ The suffixes of a corpus do not fit one task, so they are dealt by content: each
 string of ``LENGTH`` bytes belongs to the smallest hash among the short grams
 inside it, which is the same wherever the string stands.  Neighbouring strings
 mostly share that gram and travel as one stretch of text.  A task gets the
-stretches of its grams, leaves out strings whose hash is alone, sorts the
-suffixes that start at the others and compares neighbours: those with a common
-prefix of ``LENGTH`` bytes are equal, and the smallest key among them keeps its
-copy.
+stretches of its grams, leaves out strings whose hash is alone and sorts the
+suffixes that start at the others in two stages: those smaller than their
+successors directly, the rest by a scan over the buckets of first bytes.
+Neighbours with a common prefix of ``LENGTH`` bytes are equal, and the smallest
+key among them keeps its copy.
 
 Each scan task first settles the repeats among its own documents in the same
 way and sends only first copies on, so a passage that stands in a third of all
@@ -68,6 +69,68 @@ def smallest_grams(raw: np.ndarray) -> np.ndarray:
     return np.minimum(least[: len(least) - all_wide + wide], least[all_wide - wide :])
 
 
+def falling(text: np.ndarray) -> np.ndarray:
+    """Which suffixes are greater than their successors.
+
+    Where ``LENGTH`` bytes are all the same, the suffix does not count as
+    falling, so that chains of falling suffixes with one first byte stay short.
+    """
+    falls = np.append(text[:-1] > text[1:], False)
+    same = np.flatnonzero(text[:-1] == text[1:])
+    if len(same):
+        # In a run of one byte, what follows the run decides for all of it.
+        edges = np.append(np.flatnonzero(np.diff(same) != 1), len(same) - 1)
+        last = np.repeat(same[edges], np.diff(np.append(-1, edges)))
+        falls[same] = falls[last + 1] & (last - same + 2 < LENGTH)
+    return falls
+
+
+def sorted_suffixes(raw: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The suffixes at ``wanted``, and those their order follows from, ordered by their first ``LENGTH`` bytes.
+
+    Only suffixes smaller than their successors are sorted directly.  A falling
+    suffix stands among those with its first byte as its successor stands among
+    all, so one scan of the buckets of first bytes, from the smallest up, places
+    each falling suffix when its successor has been passed.
+    """
+    text = np.append(raw, np.zeros(LENGTH, np.uint8))
+    falls = falling(text)
+    needed = np.zeros(len(text), bool)
+    needed[wanted] = True
+    ahead = wanted[falls[wanted]] + 1
+    while len(ahead):
+        ahead = ahead[~needed[ahead]]
+        needed[ahead] = True
+        ahead = ahead[falls[ahead]] + 1
+
+    direct = np.flatnonzero(needed & ~falls)
+    strings = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[direct].view(f"S{LENGTH}").ravel()
+    direct = direct[np.argsort(strings, kind="stable")]
+    edges = np.searchsorted(text[direct], np.arange(257))
+    induce = needed & falls
+
+    def before(suffixes: np.ndarray) -> np.ndarray:
+        suffixes = suffixes[suffixes > 0] - 1
+        return suffixes[induce[suffixes]]
+
+    order, waiting = [], [[] for _ in range(256)]
+    for byte in range(256):
+        bucket, level = [], np.concatenate(waiting[byte]) if waiting[byte] else direct[:0]
+        while len(level):  # a byte followed by smaller ones, then two of it, then three
+            bucket.append(level)
+            level = before(level)
+            level = level[text[level] == byte]
+        bucket = np.concatenate([*bucket, direct[edges[byte] : edges[byte + 1]]])
+        order.append(bucket)
+        greater = before(bucket)
+        greater = greater[text[greater] > byte]
+        if len(greater):
+            greater = greater[np.argsort(text[greater], kind="stable")]
+            for part in np.split(greater, np.flatnonzero(np.diff(text[greater])) + 1):
+                waiting[text[part[0]]].append(part)
+    return np.concatenate(order)
+
+
 def repeats_earlier(raw: np.ndarray, starts: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which of the strings at ``starts`` also start in a document with a smaller key."""
     # The order of the hashes, found by sorting their upper bits together with the place.
@@ -79,10 +142,15 @@ def repeats_earlier(raw: np.ndarray, starts: np.ndarray, hashes: np.ndarray, doc
     several = (order[np.append(equal, False) | np.append(False, equal)] & low).astype(np.int64)
     found = np.zeros(len(starts), bool)
     if len(several):
-        suffixes = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)[starts[several]].view(f"S{LENGTH}").ravel()
-        order = np.argsort(suffixes, kind="stable")
-        ordered, several = suffixes[order], several[order]
-        groups = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        place = np.full(len(raw) + 1, -1, np.int64)
+        place[starts[several]] = several
+        several = place[sorted_suffixes(raw, starts[several])]
+        several = several[several >= 0]
+        at, alike = starts[several], np.ones(len(several) - 1, bool)
+        for first in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+            words = np.ndarray((len(raw) - 7,), "<u8", raw, 0, (1,))[at + first]
+            alike &= words[1:] == words[:-1]
+        groups = np.flatnonzero(np.append(True, ~alike))
         first = np.repeat(np.minimum.reduceat(docs[several], groups), np.diff(np.append(groups, len(several))))
         found[several] = docs[several] > first
     return found

@@ -88,6 +88,17 @@ def test_repeated_byte_strings_match_brute_force(docs):
     assert got == want and any(n for _, n, *_ in want.values())
 
 
+@pytest.mark.parametrize("letters", [b"ab", b"abcdefgh", b"\0\1\xff", b"="])
+def test_two_stage_order_matches_direct_sorting(letters):
+    rng = random.Random(5)
+    text = b"".join(bytes([rng.choice(letters)]) * rng.choice([1, 1, 1, 2, 3, 120]) for _ in range(400)) * 2
+    raw, length = np.frombuffer(text, np.uint8), suffix_repeats.LENGTH
+    for wanted in (np.arange(len(raw) - length + 1), np.arange(7, len(raw) - length, 13)):
+        order = suffix_repeats.sorted_suffixes(raw, wanted)
+        strings = [(text + bytes(length))[p : p + length] for p in order]
+        assert strings == sorted(strings) and set(wanted) <= set(order) and len(set(order)) == len(order)
+
+
 def test_near_copies_match_all_pairs(docs):
     def runs(text):
         words = [w for w in text.lower().replace("\n", " ").split(" ") if w]
