@@ -45,6 +45,8 @@ END_ID = 1
 MAGIC = b"TOKIDS01"
 FOOTER = "<8sQQQQQ"  # magic, bytes of an id, ids, documents, null keys, buckets
 KEYS_IN_BUCKET = 4
+#: Seeds that a bucket tries at a time.
+SEEDS_TOGETHER = 256
 ENCODED_TOGETHER = 20_000
 #: Words whose ids a process remembers at most.
 REMEMBERED = 1_000_000
@@ -162,12 +164,15 @@ def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if sizes[b] < 2:
             break
         own = order[edges[b] : edges[b + 1]]
-        seed = 1
+        seeds = np.arange(1, SEEDS_TOGETHER + 1)
         while True:
-            got = (mix(keys[own], seed) % np.uint64(n)).astype(np.int64)
-            if not taken[got].any() and len(np.unique(got)) == len(got):
+            got = (mix(keys[own], seeds[:, None]) % np.uint64(n)).astype(np.int64)
+            fits = np.flatnonzero(~taken[got].any(1))
+            fits = fits[(np.diff(np.sort(got[fits], 1), axis=1) > 0).all(1)]
+            if len(fits):
                 break
-            seed += 1
+            seeds += SEEDS_TOGETHER
+        seed, got = seeds[fits[0]], got[fits[0]]
         moves[b], slots[own] = seed, got
         taken[got] = True
     alone = np.flatnonzero(sizes == 1)
