@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from retailflow.llm.tables import keyed_text, read_documents, text_bytes, text_slices
 
 LENGTH = 50
-GRAM = 12
+GRAM = 10
 #: Tasks' shares of the grams, for each shuffle partition.
 SHARES = 4
 #: Bytes of text settled at a time.
@@ -171,6 +171,11 @@ def spread(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(firsts - before, sizes) + np.arange(sizes.sum())
 
 
+def byte_planes(rows: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all their second bytes and so on, which compresses better."""
+    return rows.astype("<i8").view(np.uint8).T.tobytes()
+
+
 SPANS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -206,8 +211,8 @@ def deal(shares: int):
                 edges = np.flatnonzero(np.append(True, share[1:] != share[:-1]))
                 for i, j in zip(edges, np.append(edges[1:], len(share)), strict=True):
                     first, size = starts[a[i:j]], b[i:j] - a[i:j] + 1
-                    about = np.column_stack([docs[a[i:j]], first - offsets[row[a[i:j]]], size]).astype("<i8")
-                    rows.append((int(share[i]), j - i, packer.compress(about.T.tobytes() + raw[spread(first, size + LENGTH - 1)].tobytes())))
+                    about = np.column_stack([np.diff(docs[a[i:j]], prepend=0), first - offsets[row[a[i:j]]], size])
+                    rows.append((int(share[i]), j - i, packer.compress(byte_planes(about) + raw[spread(first, size + LENGTH - 1)].tobytes())))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["share", "n", "packed"])
 
     return pack
@@ -220,7 +225,9 @@ def settle(group: pa.Table) -> pa.Table:
     for n, packed in zip(group["n"].to_pylist(), group["packed"].to_pylist(), strict=True):
         data = np.frombuffer(unpack(packed), np.uint8)
         if n:
-            about.append(data[: 24 * n].view("<i8").reshape(3, n))
+            own = data[: 24 * n].reshape(24, n).T.copy().view("<i8").T
+            own[0] = np.cumsum(own[0])
+            about.append(own)
             texts.append(data[24 * n :])
         else:
             done.append(data.view("<i8").reshape(-1, 3))
