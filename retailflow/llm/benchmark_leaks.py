@@ -2,20 +2,23 @@
 
 Words are brought to a template: numbers, units and names become typed
 placeholders, all other words are compared in lower case without punctuation.
-Every window of ``WINDOW`` template words of the documents is joined by hash with
-the windows of the benchmark.  Where windows meet, the question is laid over the
-document at that place and two things are checked: how many of its words agree
-as templates, and whether its placeholders are filled consistently, that is,
-whether equal values of the question stand for equal values in the document.
-A re-parameterised question passes, a text that merely has numbers and names in
-the same places does not.
-
-Everything is an expression of Spark's own.  Questions of the same template are
+Every window of ``WINDOW`` words of the documents, as a template and also in plain
+lower case, is joined by hash with the windows of the benchmark.  The plain windows
+find questions whose case was changed, where capitals no longer tell the names.
+Where windows meet, the question is laid over the document at that place and two
+things are checked: how many of its words agree, as templates or in lower case,
+and whether its placeholders are filled consistently, that is, whether equal
+values of the question stand for equal values in the document.  A re-parameterised
+question passes, a text that merely has numbers and names in the same places does
+not.
+
+Everything is an expression of Spark's own.  Questions of the same words are
 matched once.
 
-Defined cases: a null text has no words.  Questions of fewer than ``WINDOW``
-words, and windows with less than ``LITERAL`` plain words, tell too little and
-match nothing.  Documents or questions with a null key are left out.  Rows that
+Defined cases: a null text has no words.  Questions of fewer than ``WINDOW`` words
+match nothing.  Template windows with less than ``LITERAL`` plain words tell too
+little; a question that has no others, such as one written in capitals, is only
+compared in lower case.  Documents or questions with a null key are left out.  Rows that
 repeat a key are judged together.
 """
 
@@ -61,12 +64,9 @@ def words_of(text: Column) -> Column:
     return F.filter(trimmed, lambda w: w != "")
 
 
-def template(words: Column) -> Column:
-    """Words with numbers, units and names replaced by typed placeholders."""
-    return F.transform(
-        words,
-        lambda w: F.when(w.rlike("^[^\\p{L}]*[0-9]"), NUMBER).when(w.rlike("^\\p{Lu}"), NAME).when(w.isin(*UNITS), UNIT).otherwise(F.lower(w)),
-    )
+def typed(word: Column) -> Column:
+    """A typed placeholder for a number, unit or name, other words in lower case."""
+    return F.when(word.rlike("^[^\\p{L}]*[0-9]"), NUMBER).when(word.rlike("^\\p{Lu}"), NAME).when(word.isin(*UNITS), UNIT).otherwise(F.lower(word))
 
 
 def windows(words: Column) -> Column:
@@ -75,14 +75,26 @@ def windows(words: Column) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
 
 
-def benchmark_templates(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per distinct template: ``template_id``, ``items``, ``asked`` (words of one question) and ``shape``."""
+def both_windows(words: Column) -> Column:
+    """For every window its hashes as a ``template`` and in ``lower`` case; they are equal where it has no placeholder."""
+    return F.arrays_zip(once(F.transform(words, typed), windows).alias("template"), once(F.transform(words, F.lower), windows).alias("lower"))
+
+
+def telling(shape: Column, at: Column) -> Column:
+    """Whether the window from word ``at`` on has enough plain words."""
+    return F.size(F.filter(F.slice(shape, at + 1, WINDOW), lambda w: ~w.isin(NUMBER, UNIT, NAME))) >= LITERAL
+
+
+def benchmark_questions(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per distinct question: ``question_id``, ``items``, ``asked`` (its words) and ``shape`` (what they are compared as)."""
     asked = keyed_text(benchmark, id_col, text_col).where("doc_id is not null").select("doc_id", words_of(F.col("text")).alias("asked"))
+    tells = F.exists(F.sequence(F.lit(0), F.size("asked") - WINDOW), lambda at: telling(F.col("shape"), at))
     return (
-        asked.withColumn("shape", template(F.col("asked")))
-        .groupBy("shape")
-        .agg(F.min(F.struct("doc_id", "asked")).alias("first"), F.sort_array(F.collect_set("doc_id")).alias("items"))
-        .select(F.col("first.doc_id").alias("template_id"), "items", F.col("first.asked").alias("asked"), "shape")
+        asked.where(F.size("asked") >= WINDOW)
+        .groupBy("asked")
+        .agg(F.min("doc_id").alias("question_id"), F.sort_array(F.collect_set("doc_id")).alias("items"))
+        .withColumn("shape", F.transform("asked", typed))
+        .withColumn("shape", F.when(tells, F.col("shape")).otherwise(F.transform("asked", F.lower)))
     )
 
 
@@ -91,49 +103,46 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Documents that hold a benchmark question: ``doc_id``, ``item_id`` and ``share`` of its words, one row per pair."""
     docs = keyed_text(docs, id_col, text_col).where("doc_id is not null")
-    templates = cut_lineage(benchmark_templates(benchmark, item_col, item_text_col))
-    placed = templates.select("template_id", "shape", F.posexplode(windows(F.col("shape"))).alias("item_at", "window"))
-    plain = F.size(F.filter(F.slice("shape", F.col("item_at") + 1, WINDOW), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
-    asked = broadcast_if_few(cut_lineage(placed.where(plain >= LITERAL).select("template_id", "item_at", "window")))
+    questions = cut_lineage(benchmark_questions(benchmark, item_col, item_text_col))
+    placed = questions.select("question_id", "shape", F.posexplode(both_windows(F.col("asked"))).alias("item_at", "hashes"))
+    kinds = F.when(telling(F.col("shape"), F.col("item_at")), F.array("hashes.template", "hashes.lower")).otherwise(F.array("hashes.lower"))
+    asked = broadcast_if_few(cut_lineage(placed.select("question_id", "item_at", F.explode(F.array_distinct(kinds)).alias("window"))))
     hits = cut_lineage(
-        docs.select("doc_id", F.posexplode(once(template(words_of(F.col("text"))), windows)).alias("at", "window"))
+        docs.select("doc_id", F.posexplode(once(words_of(F.col("text")), both_windows)).alias("at", "hashes"))
+        .select("doc_id", "at", F.explode(F.array_distinct(F.array("hashes.template", "hashes.lower"))).alias("window"))
         .join(asked, "window")
-        .select("doc_id", "template_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        .select("doc_id", "question_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .distinct()
     )
     laid = (
         docs.join(broadcast_if_few(hits), "doc_id")
-        .join(broadcast_if_few(templates), "template_id")
-        .select("doc_id", "template_id", "items", F.size("asked").alias("n"), once(overlap(words_of(F.col("text")), F.col("asked"), F.col("shift")), agreement).alias("found"))
+        .join(broadcast_if_few(questions), "question_id")
+        .select("doc_id", "question_id", "items", F.size("asked").alias("n"), once(overlap(words_of(F.col("text")), F.col("asked"), F.col("shape"), F.col("shift")), agreement).alias("found"))
     )
     return (
         laid.where(F.col("found.loose") <= loose * F.col("found.slots"))
-        .groupBy("doc_id", "template_id", "items", "n")
+        .groupBy("doc_id", "question_id", "items", "n")
         .agg(F.least(F.sum("found.words") / F.col("n"), F.lit(1.0)).alias("share"))
         .where(F.col("share") >= held)
         .select("doc_id", F.explode("items").alias("item_id"), "share")
     )
 
 
-def overlap(words: Column, asked: Column, shift: Column) -> Column:
-    """The pairs of words that meet when a question is laid over a document from word ``shift`` on."""
+def overlap(words: Column, asked: Column, shape: Column, shift: Column) -> Column:
+    """The words that meet when a question is laid over a document from word ``shift`` on."""
     found = F.slice(words, F.greatest(shift, F.lit(0)) + 1, F.size(asked) + F.least(shift, F.lit(0)))
-    here = F.slice(asked, 1 - F.least(shift, F.lit(0)), F.size(asked))
-    return F.filter(F.arrays_zip(here.alias("asked"), found.alias("found")), lambda x: x["found"].isNotNull())
+    asked, shape = (F.slice(c, 1 - F.least(shift, F.lit(0)), F.size(c)) for c in (asked, shape))
+    return F.filter(F.arrays_zip(asked.alias("asked"), shape.alias("shape"), found.alias("found")), lambda x: x["found"].isNotNull())
 
 
-def agreement(pairs: Column) -> Column:
-    """``words`` that agree as templates, ``slots`` among them, and ``loose``, the slots filled inconsistently."""
-    typed = F.arrays_zip(
-        template(F.transform(pairs, lambda x: x["asked"])).alias("shape"), template(F.transform(pairs, lambda x: x["found"])).alias("other"),
-        F.transform(pairs, lambda x: x["asked"]).alias("asked"), F.transform(pairs, lambda x: x["found"]).alias("found"),
-    )
-    agreed = F.filter(typed, lambda x: x["shape"] == x["other"])
+def agreement(met: Column) -> Column:
+    """``words`` that agree as templates or in lower case, ``slots`` among them, and ``loose``, the slots filled inconsistently."""
+    agreed = F.filter(met, lambda x: (x["shape"] == typed(x["found"])) | (F.lower(x["asked"]) == F.lower(x["found"])))
 
     def count(agreed: Column) -> Column:
         slots = F.filter(agreed, lambda x: x["shape"].isin(NUMBER, UNIT, NAME))
-        fillings = F.array_distinct(F.transform(slots, lambda x: F.struct(x["asked"], x["found"])))
-        values = F.array_distinct(F.transform(slots, lambda x: x["asked"]))
+        fillings = F.array_distinct(F.transform(slots, lambda x: F.struct(F.lower(x["asked"]), F.lower(x["found"]))))
+        values = F.array_distinct(F.transform(slots, lambda x: F.lower(x["asked"])))
         return F.struct(F.size(agreed).alias("words"), F.size(slots).alias("slots"), (F.size(fillings) - F.size(values)).alias("loose"))
 
     return once(agreed, count)

@@ -138,6 +138,15 @@ def test_leaks_are_found_with_changed_parameters_only_when_consistent(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 7)}
 
 
+def test_leaks_are_found_in_any_case(spark):
+    asked = "Which of the rivers that rise in the Alps carries the most water past the city of Basel in spring"
+    loud = "NAME THE METAL THAT IS LIQUID IN A ROOM OF COMMON WARMTH AND SAY WHY"
+    other = "NAME THE METAL THAT IS LIQUID IN A FURNACE WHILE COPPER STAYS SOLID, THEN STOP"
+    rows = [(1, f"NOTE: {asked.upper()}? YES"), (2, asked.lower()), (3, loud.lower()), (4, loud), (5, other + " NOW")]
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, asked), (8, loud)], "item_id long, text string"), held=0.9)
+    assert {(r.doc_id, r.item_id, r.share) for r in found.collect()} == {(1, 7, 1.0), (2, 7, 1.0), (3, 8, 1.0), (4, 8, 1.0)}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 50), ["a", "b", "c", None][min(i % 7, 3)]) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
