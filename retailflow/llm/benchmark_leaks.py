@@ -10,7 +10,8 @@ things are checked: how many of its words agree, as templates or in lower case,
 and whether its placeholders are filled consistently, that is, whether equal
 values of the question stand for equal values in the document.  A re-parameterised
 question passes, a text that merely has numbers and names in the same places does
-not.
+not.  A question may lie in pieces at several places of a document; each of its
+words counts once, however often the document repeats it.
 
 Everything is an expression of Spark's own.  Questions of the same words are
 matched once.
@@ -121,8 +122,10 @@ def benchmark_leaks(
     )
     return (
         laid.where(F.col("found.loose") <= loose * F.col("found.slots"))
+        .select("doc_id", "question_id", "items", "n", F.explode("found.words").alias("word"))
+        .distinct()
         .groupBy("doc_id", "question_id", "items", "n")
-        .agg(F.least(F.sum("found.words") / F.col("n"), F.lit(1.0)).alias("share"))
+        .agg((F.count("*") / F.col("n")).alias("share"))
         .where(F.col("share") >= held)
         .select("doc_id", F.explode("items").alias("item_id"), "share")
     )
@@ -131,19 +134,20 @@ def benchmark_leaks(
 def overlap(words: Column, asked: Column, shape: Column, shift: Column) -> Column:
     """The words that meet when a question is laid over a document from word ``shift`` on."""
     found = F.slice(words, F.greatest(shift, F.lit(0)) + 1, F.size(asked) + F.least(shift, F.lit(0)))
-    asked, shape = (F.slice(c, 1 - F.least(shift, F.lit(0)), F.size(c)) for c in (asked, shape))
-    return F.filter(F.arrays_zip(asked.alias("asked"), shape.alias("shape"), found.alias("found")), lambda x: x["found"].isNotNull())
+    places = F.sequence(F.lit(1), F.size(asked))
+    places, asked, shape = (F.slice(c, 1 - F.least(shift, F.lit(0)), F.size(c)) for c in (places, asked, shape))
+    return F.filter(F.arrays_zip(places.alias("place"), asked.alias("asked"), shape.alias("shape"), found.alias("found")), lambda x: x["found"].isNotNull())
 
 
 def agreement(met: Column) -> Column:
-    """``words`` that agree as templates or in lower case, ``slots`` among them, and ``loose``, the slots filled inconsistently."""
+    """Places in the question of the ``words`` that agree as templates or in lower case, the number of ``slots`` among them, and ``loose``, the slots filled inconsistently."""
     agreed = F.filter(met, lambda x: (x["shape"] == typed(x["found"])) | (F.lower(x["asked"]) == F.lower(x["found"])))
 
     def count(agreed: Column) -> Column:
         slots = F.filter(agreed, lambda x: x["shape"].isin(NUMBER, UNIT, NAME))
         fillings = F.array_distinct(F.transform(slots, lambda x: F.struct(F.lower(x["asked"]), F.lower(x["found"]))))
         values = F.array_distinct(F.transform(slots, lambda x: F.lower(x["asked"])))
-        return F.struct(F.size(agreed).alias("words"), F.size(slots).alias("slots"), (F.size(fillings) - F.size(values)).alias("loose"))
+        return F.struct(F.transform(agreed, lambda x: x["place"]).alias("words"), F.size(slots).alias("slots"), (F.size(fillings) - F.size(values)).alias("loose"))
 
     return once(agreed, count)
 

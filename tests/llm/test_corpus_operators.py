@@ -147,6 +147,14 @@ def test_leaks_are_found_in_any_case(spark):
     assert {(r.doc_id, r.item_id, r.share) for r in found.collect()} == {(1, 7, 1.0), (2, 7, 1.0), (3, 8, 1.0), (4, 8, 1.0)}
 
 
+def test_a_repeated_phrase_is_no_leak_but_a_question_in_pieces_is(spark):
+    words = [f"w{chr(97 + i // 6)}{chr(97 + i % 6)}" for i in range(32)]
+    phrase, halves = " ".join(words[:8]), (" ".join(words[:16]), " ".join(words[16:]))
+    rows = [(1, f"{phrase} then some {phrase} then more {phrase} and so on"), (2, f"{halves[0]} with something put between {halves[1]}")]
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, " ".join(words))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.share) for r in found.collect()] == [(2, 7, 1.0)]
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 50), ["a", "b", "c", None][min(i % 7, 3)]) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
