@@ -1,17 +1,19 @@
 """Sentences and lines that repeat across a corpus, removed but for the first.
 
 Texts are cut into units at line feeds and behind sentence ends.  A unit's
-digest ignores case and spacing.  Digests are grouped over the whole corpus, the
-occurrence with the smallest key and then the smallest offset stays, and all
-others are removed.  The result keeps the removed ranges in offsets of the
+digest ignores case and spacing.  A short sentence says little by itself and is
+compared together with its neighbours: it counts as repeated where it stands
+behind or before the same words of its line again, or where the whole line is the
+same.  So every line, however short, and every sentence of a copied passage has a
+digest.  Digests are grouped over the whole corpus, the occurrence with the
+smallest key and then the smallest offset stays, and all others are removed.  The result keeps the removed ranges in offsets of the
 original text, so that a removal can be traced or undone.
 
 Counts of a digest are added up before they are exchanged, and the rows of a
 digest are joined, never gathered, so a line that stands in a third of all
 documents is no task's burden.
 
-Defined cases: a null text counts as empty.  Units of fewer than ``LEAST_WORDS``
-words always stay.  Rows that repeat key and text are one occurrence.  Rows with
+Defined cases: a null text counts as empty.  White space without words stays.  Rows that repeat key and text are one occurrence.  Rows with
 a null key come first in rank and stay as they are.
 """
 
@@ -27,26 +29,68 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.tables import keyed_text, read_documents, text_slices
 
+#: Words from which on a sentence is compared by itself.
 LEAST_WORDS = 5
 UNIT = r"[^\n.!?]*(?:[.!?]+(?![\s])[^\n.!?]*)*[.!?]*\s*"
 
 
+def compared(sizes: list[int], i: int, least_words: int) -> set[tuple[int, int]]:
+    """The runs of a line's sentences that sentence ``i`` is compared with: itself, or if it is short, with those before and those behind it.
+
+    A run that meets the end of the line grows on its other side.
+    """
+    if sizes[i] >= least_words:
+        return {(i, i + 1)}
+    runs = set()
+    for back in (True, False):
+        first, end, n = i, i + 1, sizes[i]
+        while n < least_words and end - first < len(sizes):
+            if first and (back or end == len(sizes)):
+                first -= 1
+                n += sizes[first]
+            else:
+                n += sizes[end]
+                end += 1
+        runs.add((first, end))
+    return runs
+
+
+def lines(text: str, unit: re.Pattern) -> Iterator[list[tuple[int, int, list[str]]]]:
+    """The sentences of each line that has words: start, end and words."""
+    line = []
+    for found in unit.finditer(text):
+        if words := found[0].split():
+            line.append((*found.span(), words))
+        if line and "\n" in found[0]:
+            yield line
+            line = []
+    if line:
+        yield line
+
+
 def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``digest``, ``doc_id``, ``version`` (a hash of the text) and the code points ``start`` to ``end`` of each unit."""
+    """What each sentence is compared by, one row or two for each.
+
+    ``digest`` of a run of sentences that begins at code point ``at``; ``doc_id``,
+    ``version`` (a hash of the text) and the code points ``start`` to ``end`` of
+    the sentence itself.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit = re.compile(UNIT)
         for batch in text_slices(batches):
             rows = []
             for doc_id, version, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version", "text")), strict=True):
-                for found in unit.finditer(text):
-                    words = found[0].split()
-                    if len(words) >= least_words:
-                        rows.append((xxhash.xxh3_128_digest(" ".join(words).lower()), doc_id, version, *found.span()))
+                for line in lines(text, unit):
+                    sizes = [len(words) for *_, words in line]
+                    for i, (start, end, _) in enumerate(line):
+                        for a, b in compared(sizes, i, least_words):
+                            run = " ".join([word for *_, words in line[a:b] for word in words])
+                            rows.append((xxhash.xxh3_128_digest(run.lower()), doc_id, version, line[a][0], start, end))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.binary(), *[pa.int64()] * 2, *[pa.int32()] * 2), strict=True)], names=["digest", "doc_id", "version", "start", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.binary(), *[pa.int64()] * 2, *[pa.int32()] * 3), strict=True)], names=["digest", "doc_id", "version", "at", "start", "end"])
 
-    return docs.mapInArrow(cut, "digest binary, doc_id long, version long, start int, end int")
+    return docs.mapInArrow(cut, "digest binary, doc_id long, version long, at int, start int, end int")
 
 
 def remove_repeated_lines(docs: DataFrame, *, least_words: int = LEAST_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -57,7 +101,7 @@ def remove_repeated_lines(docs: DataFrame, *, least_words: int = LEAST_WORDS, id
     """
     docs = keyed_text(docs, id_col, text_col).withColumn("version", F.xxhash64("text"))
     found = units(docs, least_words)
-    place = F.struct("doc_id", "start", "version")
+    place = F.struct("doc_id", "at", "version")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
     removed = (
         found.join(first, "digest")

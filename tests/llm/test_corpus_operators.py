@@ -129,6 +129,23 @@ def test_repeated_sentences_keep_their_first_place(docs):
     assert after[35] != before[35] and before[35].split(". ")[-1]
 
 
+def test_short_lines_and_sentences_repeat_too(spark):
+    passage = "The harbour opens at six in summer. Bring coins. Boats leave every hour until the evening. No dogs."
+    texts = [
+        f"{passage}\nAll rights reserved.\nFirst page",
+        passage + "\nAll rights reserved.\nSecond page",
+        f"News of today: {passage} Thanks.",
+        "all  rights reserved.",
+        "Bring coins. That is what the keeper of the museum told us.",
+        "Ha ha. Ha ha. Ha ha.",
+        f"No. {passage} Yes.",
+    ]
+    after = texts_of(remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [after[i] for i in range(7)] == [
+        texts[0], "Second page", "News of today: The harbour opens at six in summer. Thanks.", "", texts[4], texts[5], "No. Yes.",
+    ]
+
+
 def test_leaks_are_found_with_changed_parameters_only_when_consistent(spark):
     asked = "A train leaves Ulm at 9 and travels 120 km to Bonn while Ulm sends another train after 30 minutes towards the coast"
     other = asked.replace("Ulm", "Gera").replace("Bonn", "Kiel").replace("120", "75").replace("30", "45")
