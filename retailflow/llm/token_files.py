@@ -52,6 +52,8 @@ ENCODED_TOGETHER = 20_000
 REMEMBERED = 1_000_000
 #: Words of these letters alone, in lower case, pass a tokenizer's clean-up unchanged.
 PLAIN = "[a-zà-öø-ÿ]+"
+#: The same letters in either case.  Others, such as the Turkish capital I with a dot, may change in ways of the tokenizer's own.
+ANY_CASE = "[A-Za-zÀ-ÖØ-Þà-öø-ÿ]+"
 #: ASCII signs but for the apostrophe, which may belong to a word.
 SIGNS = r"[!-&(-/:-@\[-`{-~]*"
 
@@ -110,8 +112,8 @@ class WordEncoder:
         words = pc.utf8_rtrim(pieces, " \n")
         signs = pa.array([""] * len(words), pa.large_string())
         if self.parts_letters:
-            parts = pc.extract_regex(pc.utf8_lower(words), f"^(?P<stem>{PLAIN})(?P<signs>{SIGNS})$")
-            words = pc.coalesce(pc.struct_field(parts, "stem"), words)
+            parts = pc.extract_regex(words, f"^(?P<stem>{ANY_CASE})(?P<signs>{SIGNS})$")
+            words = pc.coalesce(pc.utf8_lower(pc.struct_field(parts, "stem")), words)
             signs = pc.coalesce(pc.struct_field(parts, "signs"), signs)
         words, signs = words.dictionary_encode(), signs.dictionary_encode()
         each = self.word_ids(words.dictionary) + self.word_ids(signs.dictionary)

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from retailflow.llm.quality import document_quality, marginals, score_quality
 from retailflow.llm.repeated_lines import remove_repeated_lines
 from retailflow.llm.tables import keyed_text
 from retailflow.llm.token_counts import WORD_MARK, count_tokens, token_counts
-from retailflow.llm.token_files import TokenFile, perfect_hash, read_token_files, slots_of, write_token_files
+from retailflow.llm.token_files import TokenFile, WordEncoder, perfect_hash, read_token_files, slots_of, write_token_files
 
 SCHEMA = "doc_id long, text string, source string, kept string, size string, share string, root string"
 
@@ -215,6 +216,18 @@ def test_token_files_round_trip(spark, scratch, docs, with_null_and_repeated_key
         assert all(f.get(10**9) is None for f in held)
 
 
+def test_words_of_any_letters_get_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    texts = ["İstanbul, DİYARBAKIR. Izmir", "ÉTÉ Straße STRAẞE Ÿ ÿ!", "300 \u212a and 5 \u212bngström", "Word WORD, word"]
+    ids, sizes = encoder.encode(pa.array(texts))
+    alone = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoder.parts_letters and sizes.tolist() == [len(x) for x in alone] and ids.tolist() == sum(alone, [])
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 1000])
 def test_perfect_hash_has_no_gaps(n):
     keys = np.random.default_rng(n).integers(-(1 << 62), 1 << 62, n)
