@@ -47,12 +47,16 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 
-#: Proposals: numbers with any separators, and addresses with their signs spelt out.
-NUMBERS = re.compile(r"[+(]?[0-9](?:[ ().\[\]/-]{0,3}[0-9]){6,18}(?![0-9])")
+#: Proposals: groups of digits with any separators, and addresses with their signs spelt out.
+NUMBERS = re.compile(r"[0-9](?:[ ().\[\]/-]{0,3}[0-9]){3,}")
+#: Digits of a card and of a phone number.
+CARD_DIGITS, PHONE_DIGITS = range(13, 20), range(7, 16)
 SPELT = re.compile(r"[\[(](?:at|dot)[\])]| dot ")
 ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}(?:@| at | ?[\[(]at[\])] ?)[A-Za-z0-9-]{1,63}(?:(?:\.| dot | ?[\[(]dot[\])] ?)[A-Za-z0-9-]{1,63})+")
 HINTS = tuple(re.compile(p, re.I) for p in (r"mail|contact|write", r"\bip\b|host|server|address", r"card|visa|credit|account", r"phone|tel|call|fax|mobile"))
 BEFORE = 24
+#: What examples are put between: nothing, or numbers that do not belong to them.
+BESIDE = (("", ""), ("2024 ", " 17"))
 
 
 def luhn(digits: str) -> bool:
@@ -87,9 +91,31 @@ def usual(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def numbers(text: str) -> Iterator[tuple[int, int, int]]:
+    """Spans of digit groups that may be an IP address, a card or a phone number.
+
+    They begin at every group and end at every group that fits the kind, so they overlap.
+    """
+    for run in NUMBERS.finditer(text):
+        groups = [m.span() for m in DIGITS.finditer(text, *run.span())]
+        for i, (start, _) in enumerate(groups):
+            first = start - (text[max(0, start - 1) : start] in ("+", "("))
+            digits, longest = 0, 0
+            for n, (a, end) in enumerate(groups[i : i + CARD_DIGITS[-1]], 1):
+                digits, longest = digits + end - a, max(longest, end - a)
+                if digits > CARD_DIGITS[-1]:
+                    break
+                if n == 4 and longest <= 3:
+                    yield 1, start, end
+                if digits in CARD_DIGITS:
+                    yield 2, start, end
+                if digits in PHONE_DIGITS:
+                    yield 3, first, end
+
+
 def proposed(text: str) -> list[tuple[int, int, int]]:
     """Spans that may be personal data: (kind, start, end)."""
-    spans = [(kind, *m.span()) for m in NUMBERS.finditer(text) for kind in (1, 2, 3)] if DIGIT.search(text) else []
+    spans = list(numbers(text)) if DIGIT.search(text) else []
     return spans + ([(0, *m.span()) for m in ADDRESS.finditer(text)] if SPELT.search(text) else [])
 
 
@@ -98,6 +124,7 @@ def features(text: str, kind: int, start: int, end: int) -> list[float]:
     own, before = text[start:end], text[max(0, start - BEFORE) : start]
     groups = DIGITS.findall(own)
     sizes, digits = [len(g) for g in groups] or [0], "".join(groups)
+    beside = before.rstrip(" ().[]/-+")  # ends with the number that stands before, if any
     return [
         *(kind == k for k in range(4)),
         len(digits), len(groups), max(sizes), min(sizes), sizes[0], sizes[-1], len(own),
@@ -105,7 +132,7 @@ def features(text: str, kind: int, start: int, end: int) -> list[float]:
         13 <= len(digits) <= 19 and luhn(digits), len(groups) == 4 and small_parts(groups),
         bool(SPELT.search(own)), "@" in own,
         *(bool(hint.search(before)) for hint in HINTS),
-        before[-1:].isalnum(), text[end : end + 1].isalnum(),
+        len(beside) - len(beside.rstrip("0123456789")), before[-1:].isalnum(), text[end : end + 1].isalnum(),
     ]
 
 
@@ -116,7 +143,8 @@ def rewritten(kind: int, own: str) -> list[str]:
         name, host = own.split("@")
         return [f"{name} at {host.replace('.', ' dot ')}", f"{name}[at]{host.replace('.', '[dot]')}", f"{name} (at) {host}"]
     if kind == 1:
-        return [own.replace(".", "[.]")]
+        # An address of short numbers is one as well, but texts hold few of them.
+        return ["[.]".join(parts) for parts in (own.split("."), [own[:2].strip("."), *(part[0] for part in own.split(".")[1:])])]
     if kind == 2:
         return [sign.join(digits[i : i + 4] for i in range(0, len(digits), 4)) for sign in "./"]
     return [own.lstrip("+"), f"({digits[-10:-7]}) {digits[-7:-4]}-{digits[-4:]}", "-".join((digits[-10:-7], digits[-7:-4], digits[-4:]))]
@@ -127,12 +155,16 @@ def examples(text: str) -> Iterator[tuple[list[float], int]]:
     known = usual(text)
     for kind, start, end in known:
         for other in rewritten(kind, text[start:end]):
-            changed = text[max(0, start - BEFORE) : start] + other + text[end : end + BEFORE]
-            at = min(start, BEFORE)
-            for k, a, b in proposed(changed):
-                if a < at + len(other) and b > at:
-                    yield features(changed, k, a, b), int(k == kind and a <= at + 1 and b >= at + len(other) - 1)
-    for kind, start, end in proposed(text):
+            for left, right in BESIDE:
+                before = text[max(0, start - BEFORE) : start] + left
+                changed, at = before + other + right + text[end : end + BEFORE], len(before)
+                for k, a, b in proposed(changed):
+                    if a < at + len(other) and b > at:
+                        yield features(changed, k, a, b), int(k == kind and abs(a - at) <= 1 and abs(b - at - len(other)) <= 1)
+    others = proposed(text)
+    # Data whose usual form is hidden by the digits beside it is no counterexample.
+    known += [c for c in others if (c[0], 0, c[2] - c[1]) in usual(text[c[1] : c[2]])]
+    for kind, start, end in others:
         if not any(start < e and end > s for _, s, e in known):
             yield features(text, kind, start, end), 0
 
@@ -200,7 +232,7 @@ def find_personal_data(docs: DataFrame, *, sample: int = EXAMPLES, id_col: str =
     """
     docs = keyed_text(docs, id_col, text_col)
     model = fit_on_sample(docs, sample)
-    numbers = [f"n_{kind}" for kind in KINDS]
+    counted = [f"n_{kind}" for kind in KINDS]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -213,10 +245,10 @@ def find_personal_data(docs: DataFrame, *, sample: int = EXAMPLES, id_col: str =
                 lists.append(listed(spans))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in zip(*counts, strict=True)), pa.array(digests), pa.array(lists)],
-                names=["doc_id", *numbers, "base_sha256", "spans"],
+                names=["doc_id", *counted, "base_sha256", "spans"],
             )
 
-    return docs.mapInArrow(find, f"doc_id long, {', '.join(f'{n} long' for n in numbers)}, base_sha256 string, spans string")
+    return docs.mapInArrow(find, f"doc_id long, {', '.join(f'{n} long' for n in counted)}, base_sha256 string, spans string")
 
 
 def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:

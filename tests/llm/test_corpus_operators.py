@@ -267,6 +267,22 @@ def test_personal_data_in_usual_and_other_forms(spark, data_dir):
     assert not found("version 3.14 of 2024, lines 12 to 90")
 
 
+def test_numbers_are_proposed_from_every_group_of_digits(spark, data_dir):
+    # Invented addresses and numbers.
+    texts = {
+        "host 10[.]0[.]0[.]1 is up": [("ip", "10[.]0[.]0[.]1")],
+        "resolver 8[.]8[.]8[.]8": [("ip", "8[.]8[.]8[.]8")],
+        "In 2024 555-123-4567 was called": [("phone", "555-123-4567")],
+        "call 555-123-4567 555-987-6543": [("phone", "555-123-4567"), ("phone", "555-987-6543")],
+        "card 4111.1111.1111.1111 ok": [("card", "4111.1111.1111.1111")],
+    }
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet")).select("doc_id", "text")
+    model = personal_data.fit_on_sample(keyed_text(docs))
+    for text, wanted in texts.items():
+        assert set(wanted) <= {(personal_data.KINDS[k], text[a:b]) for k, a, b in personal_data.proposed(text)}
+        assert sorted((personal_data.KINDS[k], text[a:b]) for k, a, b in personal_data.added(text, [], model)) == wanted
+
+
 def test_operators_take_empty_tables_and_odd_keys(spark, empty, docs, with_null_and_repeated_keys):
     labels = spark.createDataFrame([(1, 1), (2, None), (None, 0)], "doc_id long, quality int")
     items = spark.createDataFrame([], "item_id long, text string")
