@@ -14,4 +14,5 @@ a folder:
 * ``repeated_lines`` -- removal of sentences repeated across documents
 * ``near_copies``    -- n-gram Jaccard join with Bayesian pruning
 * ``token_files``    -- binary token-id files with a perfect-hash index
+* ``quality_rules``  -- a ledger of rules failed as bits, policies over it
 """
