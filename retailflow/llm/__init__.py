@@ -15,4 +15,6 @@ a folder:
 * ``near_copies``    -- n-gram Jaccard join with Bayesian pruning
 * ``token_files``    -- binary token-id files with a perfect-hash index
 * ``quality_rules``  -- a ledger of rules failed as bits, policies over it
+* ``token_alignment``-- how the tokens of two tokenizers overlap, as-of merges
+* ``spelling_variants`` -- words one letter apart, found by rare letter pairs
 """
