@@ -21,7 +21,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ EXAMPLES = 3000
 OF_DOCUMENT = 50
 #: Share of true data among the spans that a kind's threshold lets through.
 PRECISION = 0.99
-LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A run of digits that fails from its first digit fails from all others.
@@ -66,15 +68,40 @@ def luhn(digits: str) -> bool:
 
 
 def small_parts(parts: list[str]) -> bool:
-    return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+    return all(len(own := p.lstrip("0")) <= 3 and int(own or 0) <= 255 for p in parts)
+
+
+class Taken:
+    """Stretches of a text that are taken; finding out whether another is free takes few steps, however many there are."""
+
+    def __init__(self, spans: Iterable[tuple[int, int, int]] = ()):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, start, end in sorted(spans, key=itemgetter(1)):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def free(self, start: int, end: int) -> bool:
+        after = bisect_right(self.ends, start)
+        return after == len(self.ends) or self.starts[after] >= end
+
+    def take(self, start: int, end: int) -> None:
+        """Take a free stretch."""
+        after = bisect_right(self.ends, start)
+        self.starts.insert(after, start)
+        self.ends.insert(after, end)
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """E-mail addresses from left to right; each sign is looked at once, however long the words."""
     free = 0
     for found in DOMAIN.finditer(text):
-        at = found.start()
-        start = free + len(text[free:at].rstrip(LOCAL))
+        start = at = found.start()
+        while start > free and text[start - 1] in LOCAL:
+            start -= 1
         if start < at:
             free = found.end()
             yield start, free
@@ -164,8 +191,9 @@ def examples(text: str) -> Iterator[tuple[list[float], int]]:
     others = proposed(text)
     # Data whose usual form is hidden by the digits beside it is no counterexample.
     known += [c for c in others if (c[0], 0, c[2] - c[1]) in usual(text[c[1] : c[2]])]
+    taken = Taken(known)
     for kind, start, end in others:
-        if not any(start < e and end > s for _, s, e in known):
+        if taken.free(start, end):
             yield features(text, kind, start, end), 0
 
 
@@ -207,16 +235,18 @@ def threshold(p: np.ndarray, y: np.ndarray) -> float:
 
 def added(text: str, known: list[tuple[int, int, int]], model: dict) -> list[tuple[int, int, int]]:
     """Proposals that the model takes for personal data, the likeliest first where they overlap."""
-    free = [c for c in proposed(text) if model["trees"] and not any(c[1] < e and c[2] > s for _, s, e in known)]
+    taken = Taken(known)
+    free = [c for c in proposed(text) if model["trees"] and taken.free(*c[1:])]
     if not free:
         return []
     p = probabilities(model["trees"], np.array([features(text, *c) for c in free], float))
-    taken: list[tuple[int, int, int]] = []
+    found = []
     for i in np.argsort(-p, kind="stable"):
         kind, start, end = free[i]
-        if p[i] >= model["least"][kind] and not any(start < e and end > s for _, s, e in taken):
-            taken.append(free[i])
-    return taken
+        if p[i] >= model["least"][kind] and taken.free(start, end):
+            taken.take(start, end)
+            found.append(free[i])
+    return found
 
 
 def listed(spans: list[tuple[int, int, int]]) -> str:
