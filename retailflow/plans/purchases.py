@@ -58,13 +58,13 @@ _RECORDS_TYPE = "array<struct<topic:string,key:string,value:string>>"
 # --------------------------------------------------------------------------
 
 
-def decode_for_topics(raw: DataFrame, require_department: bool = False) -> DataFrame:
-    """Decoded purchases of a transactions topic, with ``key`` kept.
+def decode_for_topics(raw: DataFrame, require_department: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded purchases of a transactions topic, with ``key`` and the columns ``keep`` kept.
 
     Adds the reasons ``null_card`` (a card is needed to mask and key a
     record) and, for the department table, ``null_department``.
     """
-    keep = tuple(c for c in ("seq", "key", "arrived_at") if c in raw.columns)
+    keep = tuple(c for c in ("seq", "key", "arrived_at") if c in raw.columns) + keep
     d = decode_purchases(raw, keep=keep)
     reason = F.col(REASON)
     extra = F.when(F.col("creditCardNumber").isNull(), F.lit("null_card"))
