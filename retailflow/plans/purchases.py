@@ -217,6 +217,49 @@ def latest_purchase_table(purchases: DataFrame) -> DataFrame:
     return table.select("key", "seq", *PURCHASE_FIELDS)
 
 
+#: What orders purchases from several topic partitions, which share no offset, by arrival.
+ARRIVAL = ("arrived_at", "partition", "offset", "seq")
+
+
+def card_changes(raw: DataFrame) -> DataFrame:
+    """Kept Tools and Books purchases as changes of the card table, and rejects.
+
+    ``key`` is the masked card, ``arrival`` orders the changes of a key and
+    ``reason`` is null but for rejects.
+    """
+    d = decode_for_topics(raw, require_department=True, keep=ARRIVAL[1:3])
+    kept = d.filter(F.col(REASON).isNotNull() | branch_of(department_predicates()).isNotNull())
+    masked = _mask_cards(kept)
+    return masked.select(
+        F.col("creditCardNumber").alias("key"), "seq", F.struct(*ARRIVAL).alias("arrival"), *PURCHASE_FIELDS, REASON
+    )
+
+
+def merge_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The card table after ``changes``, all of which count as later than its rows.
+
+    Both bring ``key`` and the 12 fields, changes also ``arrival``.  A key's last
+    change replaces its row or adds one; merging the same changes again changes
+    nothing.
+    """
+    restored = table.select("key", F.lit("changelog").alias("origin"), F.lit(None).cast(changes.schema["arrival"].dataType).alias("arrival"), *PURCHASE_FIELDS)
+    arrived = changes.select("key", F.lit("purchases").alias("origin"), "arrival", *PURCHASE_FIELDS)
+    return latest_card_rows(restored.unionByName(arrived))
+
+
+def latest_card_rows(rows: DataFrame) -> DataFrame:
+    """The last row of each key; rows of the changelog, without an arrival, come first."""
+    ordered = rows.withColumn("_order", F.struct(F.col("arrival").isNotNull().alias("arrived"), "arrival"))
+    return latest_by_key(ordered, "key", "_order").select("key", "origin", "arrival", *PURCHASE_FIELDS)
+
+
+def resume_department(changelog: DataFrame, raw: DataFrame) -> DataFrame:
+    """The card table restored from its changelog, with the purchases that arrived since merged in."""
+    table, _ = restore_table(changelog)
+    changes = card_changes(raw)
+    return merge_changes(table, changes.filter(F.col(REASON).isNull())).drop("arrival")
+
+
 def changelog_latest(raw: DataFrame, interval: str = "1 minute") -> DataFrame:
     """Only the newest change per masked card per micro-batch.
 
@@ -345,6 +388,11 @@ def latest_table_restore_job(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def department_resume_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The Tools and Books table after a stop: its changelog, then the purchases since."""
+    return resume_department(read_table(spark, folder, "joined_purchase_log"), _log(spark, folder))
+
+
 def loyalty_resume_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-account totals resumed from saved balances."""
     out, _ = resume_loyalty(_rows(spark, folder), read_table(spark, folder, "reward_balances"))

@@ -1,11 +1,8 @@
 """Streaming tables: leader boards, latest purchase per card, per-batch changelog.
 
 These outputs are tables that change as records arrive, so each micro-batch
-writes its version under ``batch_id`` through ``foreachBatch``.  Each attempt at
-a micro-batch writes a folder of its own and is then published by one row in
-``_published``.  Readers take the last published attempt of each batch
-(``read_batches``), so a retry never changes what they see, and a version
-without rows is a version too.  Nothing is ever deleted.
+writes its version through ``foreachBatch`` (see ``sources.versions``), and a
+retry never changes what readers see.
 
 Tick copies are folded with ``dropDuplicates`` on ``(seq, symbol)``, whose
 state grows with distinct records; pass ``dedupe_within`` (a watermark delay
@@ -19,8 +16,6 @@ from __future__ import annotations
 import sys
 
 import os
-import time
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,21 +27,23 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark import cloudpickle
 
 from retailflow.operators import rankings as R
+from retailflow.operators.summaries import distinct_deliveries
 from retailflow.operators.tables import latest_by_key, latest_per_batch
 from retailflow.plans import purchases as P
+from retailflow.plans.customers import unique_purchases
 from retailflow.schemas import PURCHASE_FIELDS, PURCHASE_ROW, TABLES
 from retailflow.session import checkpoint_for, use_utc
 from retailflow.operators.projections import mask_cards
 from retailflow.operators.routing import department_split
+from retailflow.sources.decode import REASON, decode_purchases, split_rejects
+from retailflow.sources.encode import purchase_json
 from retailflow.sources.topics import REJECTS, read_topic_stream
+from retailflow.sources.versions import BATCH, append_batch, fold_batches, live_batches, read_batches
 
 # Python workers receive this module's pandas functions by value, so they run
 # without the package installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BATCH = "batch_id"
-ATTEMPT = "attempt"
-PUBLISHED = "_published"
 # Tick actions, kept here so the per-symbol function pickles on its own.
 _TRADE, _WITHDRAW = R.TRADE, R.WITHDRAW
 
@@ -58,26 +55,6 @@ def _start(df: DataFrame, publish, checkpoint: str, mode: str, available_now: bo
     return writer.start()
 
 
-def _append(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one attempt at a micro-batch and publish it."""
-    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-    df.write.parquet(os.path.join(path, f"{BATCH}={batch_id}", f"{ATTEMPT}={attempt}"))
-    published = df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias(BATCH), F.lit(attempt).alias(ATTEMPT))
-    published.write.mode("append").parquet(os.path.join(path, PUBLISHED))
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All published micro-batches of a table, each once, with their ``batch_id``."""
-    last = spark.read.parquet(os.path.join(path, PUBLISHED)).groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    return spark.read.parquet(path).withColumn(BATCH, F.col(BATCH).cast("long")).join(last, [BATCH, ATTEMPT]).drop(ATTEMPT)
-
-
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest micro-batch's version of a table written by these runners; it may be empty."""
-    newest = spark.read.parquet(os.path.join(path, PUBLISHED)).agg(F.max(BATCH)).first()[0]
-    return read_batches(spark, path).filter(F.col(BATCH) == newest).drop(BATCH)
-
-
 def _dedupe(ticks: DataFrame, dedupe_within: str | None) -> DataFrame:
     if dedupe_within:
         return ticks.withWatermark("traded_at", dedupe_within).dropDuplicatesWithinWatermark(["seq", "symbol"])
@@ -194,8 +171,8 @@ def run_share_leaderboard(
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The batch holds one row per symbol, so ranking it twice is cheap.
         board = R.leaderboard(_current_volumes(batch) if withdrawals else batch)
-        _append(board, os.path.join(out, "ranking"), batch_id)
-        _append(R.snapshot_json(board), os.path.join(out, "snapshots"), batch_id)
+        append_batch(board, os.path.join(out, "ranking"), batch_id)
+        append_batch(R.snapshot_json(board), os.path.join(out, "snapshots"), batch_id)
 
     job = "top_k_updates" if withdrawals else "share_leaderboard"
     return _start(volumes, publish, checkpoint_for(spark, checkpoint, job, out), "complete", available_now)
@@ -221,15 +198,112 @@ def run_latest_purchase_table(
     table = latest_by_key(keyed.select("key", "seq", *PURCHASE_FIELDS), "key", "seq")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _append(batch, out, batch_id)
+        append_batch(batch, out, batch_id)
 
     return _start(table, publish, checkpoint_for(spark, checkpoint, "latest_purchase_table", out), "update", available_now)
 
 
+def _latest_rows(updates: DataFrame) -> DataFrame:
+    return latest_by_key(updates, "key", "seq").select("key", "seq", *PURCHASE_FIELDS)
+
+
 def read_latest_table(spark: SparkSession, out: str) -> DataFrame:
     """The card table from the updates a latest-purchase stream appended."""
-    updates = read_batches(spark, out).drop(BATCH)
-    return latest_by_key(updates, "key", "seq").select("key", "seq", *PURCHASE_FIELDS)
+    return _latest_rows(read_batches(spark, out).drop(BATCH))
+
+
+def fold_latest_table(spark: SparkSession, out: str) -> None:
+    """Fold the card table's older updates, so that readers no longer open every update ever written."""
+    fold_batches(spark, out, _latest_rows)
+
+
+def run_purchase_dedup(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep a table that holds each purchase once, however often it is delivered.
+
+    A micro-batch appends its own distinct purchases to ``out/purchases``, and
+    rejects to ``out/rejects``; ``read_unique_purchases`` folds them.  What was
+    delivered before is recognised in the table itself, so no state is kept in
+    memory and a restart forgets nothing.
+    """
+    use_utc(spark)
+    raw = read_topic_stream(spark, source, TABLES["purchase_log"], max_files_per_trigger)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        good, bad = split_rejects(batch)
+        append_batch(unique_purchases(good), os.path.join(out, "purchases"), batch_id)
+        append_batch(bad, os.path.join(out, REJECTS), batch_id)
+        batch.unpersist()
+
+    return _start(decode_purchases(raw), publish, checkpoint_for(spark, checkpoint, "purchase_dedup", out), "append", available_now)
+
+
+def _folded_deliveries(parts: DataFrame) -> DataFrame:
+    return distinct_deliveries(parts, PURCHASE_FIELDS, deliveries=F.col("deliveries"))
+
+
+def read_unique_purchases(spark: SparkSession, out: str) -> DataFrame:
+    """Each purchase that ``run_purchase_dedup`` has seen, with its number of deliveries."""
+    return _folded_deliveries(read_batches(spark, os.path.join(out, "purchases")).drop(BATCH))
+
+
+def fold_unique_purchases(spark: SparkSession, out: str) -> None:
+    """Fold the older batches of the purchase table into one."""
+    fold_batches(spark, os.path.join(out, "purchases"), _folded_deliveries)
+
+
+def run_department_table(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    changelog: DataFrame | None = None,
+) -> StreamingQuery:
+    """Keep the Tools and Books table itself, and publish its changes.
+
+    With a ``changelog`` the table starts from what it restores, once.  Every
+    micro-batch appends the last purchase of each key to ``out/table``, all
+    changes as topic records to ``out/joined_purchase`` and rejects (table, seq,
+    reason) to ``out/rejects``.  ``read_department_table`` folds the table.
+    """
+    use_utc(spark)
+    table, rejected = os.path.join(out, "table"), os.path.join(out, REJECTS)
+    raw = read_topic_stream(spark, source, TABLES["purchase_log"], max_files_per_trigger)
+    changes = P.card_changes(raw)
+    if changelog is not None and not live_batches(spark, table):
+        restored, bad = P.restore_table(changelog)
+        append_batch(bad.select(F.lit(P.JOINED).alias("table"), "seq", REASON), rejected, -1)
+        none = spark.createDataFrame([], changes.schema)
+        append_batch(P.merge_changes(restored, none), table, -1)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        good = batch.filter(F.col(REASON).isNull())
+        append_batch(good.select(F.lit(P.JOINED).alias("topic"), "key", purchase_json().alias("value"), "seq"), os.path.join(out, P.JOINED), batch_id)
+        append_batch(batch.filter(F.col(REASON).isNotNull()).select(F.lit("transactions").alias("table"), "seq", REASON), rejected, batch_id)
+        append_batch(P.latest_card_rows(good.withColumn("origin", F.lit("purchases"))), table, batch_id)
+        batch.unpersist()
+
+    return _start(changes, publish, checkpoint_for(spark, checkpoint, "department_table", out), "append", available_now)
+
+
+def read_department_table(spark: SparkSession, out: str) -> DataFrame:
+    """The card table that ``run_department_table`` keeps."""
+    return P.latest_card_rows(read_batches(spark, os.path.join(out, "table")).drop(BATCH)).drop("arrival")
+
+
+def fold_department_table(spark: SparkSession, out: str) -> None:
+    """Fold the card table's older batches into one."""
+    fold_batches(spark, os.path.join(out, "table"), P.latest_card_rows)
 
 
 def run_changelog_latest(
@@ -249,8 +323,8 @@ def run_changelog_latest(
         # Decode the micro-batch once for both outputs.
         batch = batch.persist()
         kept = P.accepted(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        _append(latest_per_batch(kept, "key", "seq", BATCH).drop(BATCH), os.path.join(out, "changes"), batch_id)
-        _append(P.rejects(batch), os.path.join(out, REJECTS), batch_id)
+        append_batch(latest_per_batch(kept, "key", "seq", BATCH).drop(BATCH), os.path.join(out, "changes"), batch_id)
+        append_batch(P.rejects(batch), os.path.join(out, REJECTS), batch_id)
         batch.unpersist()
 
     return _start(changes, publish, checkpoint_for(spark, checkpoint, "changelog_latest", out), "append", available_now)

@@ -114,6 +114,7 @@ def test_department_stream_restores_table(spark, scratch, odd):
 
 from retailflow.operators import rankings as R
 from retailflow.plans import shares as S
+from retailflow.sources.versions import append_batch, read_batches, read_latest_version
 from retailflow.streaming import tables as ST
 
 
@@ -139,10 +140,10 @@ def test_leaderboard_stream_equals_batch(spark, scratch, odd, withdrawals):
     _feed(files, src, 4, 2)
     ST.run_share_leaderboard(spark, src, out, ckpt, max_files_per_trigger=1, withdrawals=withdrawals).awaitTermination()
     cols = ["industry", "rank", "symbol", "shares"]
-    got = _rows(ST.read_latest_version(spark, os.path.join(out, "ranking")), cols)
+    got = _rows(read_latest_version(spark, os.path.join(out, "ranking")), cols)
     batch = S.top_k_updates(spark, odd) if withdrawals else S.share_leaderboard_job(spark, odd)
     assert got == _rows(batch, cols)
-    snaps = _rows(ST.read_latest_version(spark, os.path.join(out, "snapshots")), ["industry", "ranking"])
+    snaps = _rows(read_latest_version(spark, os.path.join(out, "snapshots")), ["industry", "ranking"])
     exp = _rows(R.snapshot_json(batch), ["industry", "ranking"])
     assert snaps == exp
 
@@ -164,7 +165,7 @@ def test_changelog_latest_stream(spark, scratch, odd):
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
     _feed(files, src, 4)
     ST.run_changelog_latest(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    changes = ST.read_batches(spark, os.path.join(out, "changes"))
+    changes = read_batches(spark, os.path.join(out, "changes"))
     rows = changes.collect()
     from collections import Counter
     assert max(Counter((r.batch_id, r.key) for r in rows).values()) == 1
@@ -215,7 +216,7 @@ def test_retried_batches_and_empty_versions(spark, scratch):
     out = os.path.join(_stage(scratch, "retries"), "board")
     one, none = spark.range(3), spark.range(0)
     for batch, rows in ((0, one), (1, one), (1, one)):
-        ST._append(rows, out, batch)
-    assert ST.read_batches(spark, out).count() == 6 and ST.read_latest_version(spark, out).count() == 3
-    ST._append(none, out, 2)
-    assert ST.read_latest_version(spark, out).count() == 0
+        append_batch(rows, out, batch)
+    assert read_batches(spark, out).count() == 6 and read_latest_version(spark, out).count() == 3
+    append_batch(none, out, 2)
+    assert read_latest_version(spark, out).count() == 0
