@@ -7,10 +7,10 @@ import os
 import duckdb
 import pytest
 
-from retailflow.plans import customers, purchases, reference_sql, reference_sql_names, shares, text
+from retailflow.plans import customers, purchases, reference_sql, reference_sql_names, shares, text, topics
 
 QUERIES = {}
-for module in (purchases, shares, text, customers):
+for module in (purchases, shares, text, customers, topics):
     for name in reference_sql_names():
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
