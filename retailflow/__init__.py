@@ -12,7 +12,7 @@ Layout:
 * ``functions``  -- column expressions (masking, points, banners, wire format)
 * ``sources``    -- table and topic readers, JSON decoding and encoding
 * ``operators``  -- DataFrame transforms (projections, routing, running
-  totals, latest-per-key tables, rankings, sketches)
+  totals, latest-per-key tables, rankings, slices)
 * ``plans``      -- whole jobs over a folder of tables, one function per job
 * ``streaming``  -- restartable Structured Streaming runners for the jobs
 """

@@ -15,11 +15,11 @@ Equal volumes: the original fixed-size queue keeps one entry per score, so
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.operators.slices import add_slice, quantile_cuts
+
 TRADE = "trade"
 WITHDRAW = "withdraw"
 # Entries a published ranking holds.
@@ -44,40 +44,18 @@ def share_volume(ticks: DataFrame) -> DataFrame:
     ).select("symbol", F.coalesce("shares", F.lit(0).cast("long")).alias("shares"), "industry")
 
 
-def sliced_ticks(
-    ticks: DataFrame,
-    bounds: tuple[int, object, object] | None = None,
-    rows_per_slice: int = 2_000_000,
-    max_slices: int = 65536,
-) -> DataFrame:
+def sliced_ticks(ticks: DataFrame, slices: int | None = None) -> DataFrame:
     """Distinct tick records with ``_slice``, exchanged by (symbol, slice).
 
-    Slices cut the ``seq`` range so that a busy symbol spreads over many
-    tasks; copies share a seq, hence a slice, and fold without a further
-    exchange.
+    Slices hold about equally many ticks in ``seq`` order, so a busy symbol
+    spreads over many tasks; copies share a seq, hence a slice, and fold
+    without a further exchange.
     """
-    from retailflow.operators.running import order_bounds
-
-    rows, lo, hi = bounds if bounds is not None else order_bounds(ticks, "seq")
-    slices = max(1, min(max_slices, math.ceil(rows / max(1, rows_per_slice))))
-    if lo is None:
-        lo, hi = 0, 0
-    span = float(hi) - float(lo) + 1.0
-    pos = F.floor((F.col("seq").cast("double") - F.lit(float(lo))) / F.lit(span) * F.lit(slices)).cast("int")
-    cols = ["seq", "symbol", "shares", "industry", "action"]
-    return (
-        ticks.select(*cols, F.greatest(F.least(pos, F.lit(slices - 1)), F.lit(0)).alias("_slice"))
-        .repartition("symbol", "_slice")
-        .distinct()
-    )
+    narrow = ticks.select("seq", "symbol", "shares", "industry", "action")
+    return add_slice(narrow, "seq", quantile_cuts(narrow, "seq", slices), "_slice").repartition("symbol", "_slice").distinct()
 
 
-def current_volume(
-    ticks: DataFrame,
-    bounds: tuple[int, object, object] | None = None,
-    rows_per_slice: int = 2_000_000,
-    max_slices: int = 65536,
-) -> DataFrame:
+def current_volume(ticks: DataFrame, slices: int | None = None) -> DataFrame:
     """Volumes that count now: trades after the symbol's last withdraw.
 
     A symbol whose last record is a withdraw is absent.  Its industry is that
@@ -90,7 +68,7 @@ def current_volume(
     symbol.  A busy symbol is spread over its slices; nothing joins the
     ticks with a per-symbol table.
     """
-    recs = sliced_ticks(ticks, bounds, rows_per_slice, max_slices)
+    recs = sliced_ticks(ticks, slices)
     is_trade = F.col("action") == TRADE
     in_slice = Window.partitionBy("symbol", "_slice")
     recs = recs.withColumn("_w", F.max(F.when(F.col("action") == WITHDRAW, F.col("seq"))).over(in_slice))
@@ -241,47 +219,3 @@ def import_snapshots(snapshots: DataFrame, k: int = TOP_K) -> DataFrame:
         F.col("_e.shares").alias("shares"),
         F.col("_e.industry").alias("industry"),
     )
-
-
-def approx_leaderboard(ticks: DataFrame, error: float = 0.001, k: int = TOP_K) -> DataFrame:
-    """industry, rank, symbol, shares (estimated) from bounded summaries.
-
-    Volumes per industry are summarized with ``1/error`` counters, so every
-    estimate is within ``error * N`` of the exact volume (N = the industry's
-    total).  Each symbol counts under the industry of its first trade.  If
-    fewer than k symbols keep a positive estimate, the smallest symbols of
-    the industry fill the board with estimate 0, which is within the bound
-    because every symbol outside the summary holds less than ``error * N``.
-    """
-    from retailflow.operators.sketches import counters_for, heavy_hitters
-
-    # Exact sums per (symbol, slice) first: the summaries then read one row
-    # per symbol and slice, and tagging each with its symbol's industry is a
-    # join of small tables (a busy symbol has at most one row per slice).
-    per_slice = (
-        sliced_ticks(ticks.filter(F.col("action") == TRADE))
-        .groupBy("symbol", "_slice")
-        .agg(
-            F.sum(F.col("shares").cast("long")).alias("_w"),
-            F.min_by("industry", "seq").alias("_industry"),
-            F.min("seq").alias("_first"),
-        )
-    )
-    industry_of = per_slice.groupBy("symbol").agg(F.min_by("_industry", "_first").alias("industry"))
-    tagged = per_slice.select("symbol", F.coalesce("_w", F.lit(0).cast("long")).alias("shares")).join(
-        industry_of, "symbol"
-    )
-    hits = heavy_hitters(tagged, "industry", "symbol", "shares", counters_for(error))
-    by_name = Window.partitionBy("industry").orderBy("symbol")
-    fill = (
-        industry_of.withColumn("_rn", F.row_number().over(by_name))
-        .filter(F.col("_rn") <= k)
-        .select("industry", "symbol", F.lit(0).cast("long").alias("estimate"))
-    )
-    cands = hits.unionByName(fill).groupBy("industry", "symbol").agg(F.max("estimate").alias("shares"))
-    w = Window.partitionBy("industry").orderBy(F.col("shares").desc(), F.col("symbol"))
-    return (
-        cands.withColumn("rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rank") <= k)
-        .select("industry", "rank", "symbol", "shares")
-    )

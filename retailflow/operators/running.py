@@ -3,8 +3,8 @@
 A running total is a window sum over ``partitionBy(key).orderBy(order)``.
 Spark evaluates one window partition in one task, so a key that holds a
 large share of all rows (a walk-in account, the ``null,null`` name) would
-land whole in one task.  Large inputs are therefore cut into slices of the
-``order`` range, and every key is summed per slice:
+land whole in one task.  The input is therefore cut into slices of the
+order (see ``operators.slices``), and every key is summed per slice:
 
 1. rows are exchanged by ``(key, slice)``;
 2. a window over ``(key, slice)`` gives each row its running sum within the
@@ -16,37 +16,19 @@ land whole in one task.  Large inputs are therefore cut into slices of the
 4. the carries join back on ``(key, slice)``; the big side is already
    partitioned and sorted for that join, only the carries move.
 
-A hot key thus spreads over up to ``slices`` tasks and no key is gathered
-in one task.  Inputs of at most ``rows_per_slice`` rows use the plain
-window.  No pass over the data is spent looking for hot keys: the slice
-bounds come from one column of the input (``order_bounds``).
+A hot key thus spreads over as many tasks as there are slices and no key is
+gathered in one task.  The plan is the same for every input.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SLICE = "_rt_slice"
-
-# Rows per slice on average: what one window task sorts at most for a key
-# that holds every row of its slice.
-DEFAULT_SLICE_ROWS = 2_000_000
-# Upper bound on slices (bounds each key's carry window).
-DEFAULT_MAX_SLICES = 65536
-
-
-def order_bounds(df: DataFrame, order: str) -> tuple[int, object, object]:
-    """(rows, lowest, highest) of ``order``: one pass over one column.
+from retailflow.operators.slices import add_slice, earlier_slices, quantile_cuts
 
-    Pass a frame close to the scan (for example the raw table, which has at
-    least as many rows) so the pass reads only that column.
-    """
-    r = df.agg(F.count(F.lit(1)), F.min(order), F.max(order)).first()
-    return int(r[0]), r[1], r[2]
+_SLICE = "_rt_slice"
 
 
 def _filler(dtype: T.DataType) -> Column:
@@ -67,9 +49,7 @@ def running_total(
     out: str,
     *,
     leading: str | None = None,
-    bounds: tuple[int, object, object] | None = None,
-    rows_per_slice: int = DEFAULT_SLICE_ROWS,
-    max_slices: int = DEFAULT_MAX_SLICES,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the key's rows with ``order`` up
     to and including this row's.  ``order`` must be unique within a key.
@@ -77,21 +57,14 @@ def running_total(
 
     ``leading`` names a boolean column marking rows that precede all others
     of their key whatever their ``order`` (for example a saved opening
-    balance); their ``order`` may be null.  ``bounds`` is ``order_bounds``
-    of the input, or of a frame with at least its rows and order range.
+    balance); their ``order`` may be null.  ``slices`` is their number, by default
+    that of the shuffle partitions.  ``df`` is read three times, the first two for
+    few columns, so it should be a table, not a long computation.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     cols = df.columns
     val = F.coalesce(F.col(value).cast("long"), F.lit(0))
     first = [F.col(leading).desc()] if leading is not None else []
-    rows, lo, hi = bounds if bounds is not None else order_bounds(df, order)
-    slices = max(1, min(max_slices, math.ceil(rows / max(1, rows_per_slice))))
-
-    if slices == 1 or lo is None:
-        w = Window.partitionBy(*keys).orderBy(*first, F.col(order)).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return df.withColumn(out, F.sum(val).over(w))
 
     # Non-null stand-ins for the keys (value, is-null flag) so that the carry
     # join is a plain equi-join on the very columns the rows are exchanged by.
@@ -102,12 +75,9 @@ def running_total(
         staged = staged.withColumn(f"_rt_n{i}", F.col(k).isNull())
         part += [f"_rt_k{i}", f"_rt_n{i}"]
 
-    lo_d, span = float(lo), float(hi) - float(lo) + 1.0
-    pos = F.floor((F.col(order).cast("double") - F.lit(lo_d)) / F.lit(span) * F.lit(slices)).cast("int")
-    slice_no = F.greatest(F.least(pos, F.lit(slices - 1)), F.lit(0))
+    sliced = add_slice(staged, order, quantile_cuts(df, order, slices), _SLICE).withColumn("_rt_v", val)
     if leading is not None:
-        slice_no = F.when(F.coalesce(F.col(leading), F.lit(False)), F.lit(0)).otherwise(slice_no)
-    sliced = staged.withColumn(_SLICE, F.coalesce(slice_no, F.lit(0))).withColumn("_rt_v", val)
+        sliced = sliced.withColumn(_SLICE, F.when(F.coalesce(F.col(leading), F.lit(False)), F.lit(0)).otherwise(F.col(_SLICE)))
     exchanged = sliced.repartition(*part, _SLICE)
 
     within = Window.partitionBy(*part, _SLICE).orderBy(*first, F.col(order)).rowsBetween(
@@ -115,14 +85,6 @@ def running_total(
     )
     running = exchanged.withColumn("_rt_run", F.sum("_rt_v").over(within))
 
-    prior = Window.partitionBy(*part).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # Slice sums aggregate map-side before their (small) exchange.
-    carries = (
-        sliced.groupBy(*part, _SLICE)
-        .agg(F.sum("_rt_v").alias("_rt_sum"))
-        .withColumn("_rt_carry", F.sum("_rt_sum").over(prior))
-        .filter(F.col("_rt_carry").isNotNull())
-        .select(*part, _SLICE, "_rt_carry")
-    )
+    carries = earlier_slices(sliced, part, _SLICE, F.sum("_rt_v"), F.sum, "_rt_carry")
     joined = running.join(carries, [*part, _SLICE], "left")
     return joined.select(*cols, (F.col("_rt_run") + F.coalesce(F.col("_rt_carry"), F.lit(0))).alias(out))

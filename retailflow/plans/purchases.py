@@ -32,10 +32,10 @@ from retailflow.operators.routing import (
     department_split as _department_split,
     repartition_by_key as _repartition_by_key,
 )
-from retailflow.operators.running import order_bounds, running_total
+from retailflow.operators.running import running_total
 from retailflow.operators.tables import latest_by_key, latest_per_batch, shared_keys
 from retailflow.schemas import PURCHASE_FIELDS
-from retailflow.session import use_utc
+from retailflow.session import materialised, use_utc
 from retailflow.sources.decode import REASON, decode_purchases
 from retailflow.sources.encode import pattern_json, purchase_json, reward_json
 from retailflow.sources.tables import read_table
@@ -120,12 +120,16 @@ def rejects(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("topic") == REJECTS).select("seq", REASON)
 
 
+def with_shared_values(decoded: DataFrame) -> DataFrame:
+    """Add what several output records of a purchase share, worked out once: its masked card and its reward as JSON."""
+    return decoded.withColumns({"_card": mask_card("creditCardNumber"), "_reward": reward_json()})
+
+
 def _fanout_entries(key: Column) -> list[tuple[Column, Column, Column]]:
-    masked = mask_card("creditCardNumber")
     return [
-        (F.lit(PURCHASES), key, purchase_json(masked)),
+        (F.lit(PURCHASES), key, purchase_json(F.col("_card"))),
         (F.lit(PATTERNS), key, pattern_json()),
-        (F.lit(REWARDS), key, reward_json()),
+        (F.lit(REWARDS), key, F.col("_reward")),
     ]
 
 
@@ -158,17 +162,16 @@ def fanout(raw: DataFrame) -> DataFrame:
 
 def fanout_from_decoded(decoded: DataFrame) -> DataFrame:
     """The fan-out records (and rejects) of an already decoded frame."""
-    return topic_rows(decoded, _fanout_entries(F.col("key")))
+    return topic_rows(with_shared_values(decoded), _fanout_entries(F.col("key")))
 
 
 def reward_routing(raw: DataFrame, threshold: int = HIGH_POINTS) -> DataFrame:
     """Fan-out keyed by masked card plus one tier record per purchase."""
-    masked = mask_card("creditCardNumber")
     tier_topic = F.when(reward_tier(reward_points(), threshold) == "high", F.lit(HIGH_TOPIC)).otherwise(
         F.lit(LOW_TOPIC)
     )
-    entries = _fanout_entries(masked) + [(tier_topic, masked, reward_json())]
-    return topic_rows(decode_for_topics(raw), entries)
+    entries = _fanout_entries(F.col("_card")) + [(tier_topic, F.col("_card"), F.col("_reward"))]
+    return topic_rows(with_shared_values(decode_for_topics(raw)), entries)
 
 
 def loyalty_totals(raw: DataFrame, running_topic: str = REWARDS, **split) -> DataFrame:
@@ -180,18 +183,14 @@ def loyalty_totals(raw: DataFrame, running_topic: str = REWARDS, **split) -> Dat
     """
     d = decode_for_topics(raw)
     # Rejected rows ride through the same window pass (under a null name)
-    # so the input is decoded once for both outputs.
+    # so the input is decoded once, into a scratch table, for both outputs.
     ok = F.col(REASON).isNull()
-    staged = d.withColumn("_name", F.when(ok, name_key())).withColumn(
-        "_points", F.when(ok, reward_points()).otherwise(F.lit(0))
-    )
-    # Slice bounds from the raw topic: one column, no decoding.
-    split.setdefault("bounds", order_bounds(raw.select("seq"), "seq"))
+    staged = materialised(d.withColumns({"_name": F.when(ok, name_key()), "_points": F.when(ok, reward_points()).otherwise(F.lit(0))}))
     totals = running_total(staged, ["_name"], "seq", "_points", "_total", **split)
     entries = _fanout_entries(F.col("key")) + [
-        (F.lit(running_topic), mask_card("creditCardNumber"), reward_json(F.col("_total")))
+        (F.lit(running_topic), F.col("_card"), reward_json(F.col("_total")))
     ]
-    return topic_rows(totals, entries)
+    return topic_rows(with_shared_values(totals), entries)
 
 
 def department_changelog(raw: DataFrame) -> DataFrame:

@@ -61,10 +61,10 @@ def snapshot_import_job(spark: SparkSession, folder: str) -> DataFrame:
     return imported.withColumn("shares", F.when(fits, F.col("shares").cast("int")).otherwise(too_large.cast("int")))
 
 
-# Relative error bound of the approximate leader board.
-APPROX_ERROR = 0.001
-
-
 def approx_share_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-industry top five from bounded summaries (error <= 0.001 * N)."""
-    return R.approx_leaderboard(_ticks(spark, folder), APPROX_ERROR, R.TOP_K)
+    """Per-industry top five for readers who accept an error of 0.001 of the industry's volume.
+
+    Exact volumes keep that bound: one number per symbol is all that adding up
+    ticks needs, so a summary with errors would save nothing.
+    """
+    return top_k_keep_ties(spark, folder)

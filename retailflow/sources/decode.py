@@ -67,9 +67,12 @@ def decode_purchases(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     streaming frames alike; everything runs as built-in expressions.
     """
     v = F.col(value)
-    # Read as the elements of an array, whatever follows the first object is
-    # seen instead of ignored.
-    objects = F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(_TEXT_SCHEMA), _JSON_OPTIONS)
+    # Read as an element of an array with a closing mark behind it, whatever
+    # follows the first object is seen instead of ignored.  The mark depends on
+    # the value, so that no value can bring its own.
+    mark = F.xxhash64(v).cast("string")
+    text = F.concat(F.lit("["), v, F.lit(',{"quantity":"'), mark, F.lit('"}]'))
+    objects = F.from_json(text, T.ArrayType(_TEXT_SCHEMA), _JSON_OPTIONS)
     # The parsed object comes out of a one-element generator so that it is
     # computed once per row: a later filter on any decoded column is pushed
     # down only as far as the generator and reads the parsed fields, instead
@@ -82,7 +85,8 @@ def decode_purchases(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     empty = v.isNull() | (bare == "") | (bare == "null")
     malformed = (
         o.isNull()
-        | (F.size("_all") != 1)
+        | (F.size("_all") != 2)
+        | ~F.get("_all", F.lit(1))["quantity"].eqNullSafe(F.xxhash64("_v").cast("string"))
         | ~bare.startswith(F.lit("{"))
         | ~bare.endswith(F.lit("}"))
     )

@@ -113,3 +113,10 @@ def test_ingest_matches_model_small(spark, small):
 )
 def test_only_one_object_with_plain_numbers(spark, payload, reason):
     assert _decode_one(spark, payload).reason == reason
+
+
+def test_only_one_object_is_accepted(spark):
+    """Whatever follows the object makes a value malformed, also if it closes brackets of its own."""
+    values = ['{"quantity":1}', '{"quantity":1}][{"quantity":2}', '{"quantity":1},{"quantity":2}', '{"quantity":1} {}', '{"quantity":1},{"quantity":"1"}][{}', ' {"quantity":1}\n']
+    rows = spark.createDataFrame(list(enumerate(values)), "seq long, value string")
+    assert {r.seq: r.reason for r in decode_purchases(rows).collect()} == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed", 5: None}

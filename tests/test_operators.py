@@ -66,7 +66,7 @@ def test_running_total_matches_brute_force(spark):
         totals[(name, grp)] += v or 0
         if seq is not None:
             expected[seq] = totals[(name, grp)]
-    for per_slice in (10**9, 100, 7):
-        out = running_total(df, ["name", "grp"], "seq", "v", "t", leading="lead", rows_per_slice=per_slice)
+    for slices in (1, 15, 200):
+        out = running_total(df, ["name", "grp"], "seq", "v", "t", leading="lead", slices=slices)
         got = {r.seq: r.t for r in out.filter("seq IS NOT NULL").collect()}
-        assert got == expected, per_slice
+        assert got == expected, slices

@@ -50,7 +50,7 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         assert sorted(P.running_rewards_of(rows.repartition(7)).collect()) == base
-        assert sorted(P.running_rewards_of(rows.coalesce(1), rows_per_slice=100, max_slices=5).collect()) == base
+        assert sorted(P.running_rewards_of(rows.coalesce(1), slices=5).collect()) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 

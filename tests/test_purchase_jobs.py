@@ -54,7 +54,7 @@ def test_running_totals_follow_arrival(rows):
 
 def test_running_totals_split_hot_keys(rows):
     plain = sorted(P.running_rewards_of(rows).collect())
-    split = sorted(P.running_rewards_of(rows, rows_per_slice=1, max_slices=3).collect())
+    split = sorted(P.running_rewards_of(rows, slices=3).collect())
     assert split == plain
 
 

@@ -84,17 +84,17 @@ def test_resume_matches_model(spark, odd):
         assert nb[cid] == total
     # The hot-key path gives the same answer.
     split, _ = P.resume_loyalty(read_table(spark, odd, "purchase_rows"), read_table(spark, odd, "reward_balances"),
-                                rows_per_slice=50, max_slices=7)
+                                slices=7)
     assert {r.seq: (r.customerId, r.currentRewardPoints, r.totalRewardPoints) for r in split.collect()} == exp
 
 
 def test_running_totals_split_equals_plain(spark, medium):
     rows = read_table(spark, medium, "purchase_rows")
     plain = sorted(P.running_rewards_of(rows).collect())
-    split = sorted(P.running_rewards_of(rows, rows_per_slice=20, max_slices=16).collect())
+    split = sorted(P.running_rewards_of(rows, slices=16).collect())
     assert split == plain
     by_acct = sorted(P.running_rewards_by_account_of(rows).collect())
-    by_acct_split = sorted(P.running_rewards_by_account_of(rows, rows_per_slice=10, max_slices=64).collect())
+    by_acct_split = sorted(P.running_rewards_by_account_of(rows, slices=64).collect())
     assert by_acct == by_acct_split
 
 
