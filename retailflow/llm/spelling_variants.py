@@ -32,7 +32,9 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,31 +106,33 @@ def one_edit(a: str, b: str) -> bool:
     return a[i + (len(a) == len(b)) :] == b[i + 1 :]
 
 
-def near_in_group(rows: list[dict]) -> Iterator[tuple[dict, dict]]:
-    """Near words among those that share a gram and the text up to one end.
+def near_in_group(rows: list[tuple]) -> Iterator[tuple[str, int, str, int]]:
+    """Near words, with their numbers, among those that share a gram and the text up to one end.
 
     Each pair comes up once over all groups: the word whose prefix closes first
     must bring the pivot, and an earlier key that the words share goes first.
     """
     pivots = defaultdict(list)
-    for row in rows:
-        if row["pivot"]:
-            for rest in shortened(row["rest"]):
-                pivots[rest].append(row)
+    for side, rest, word, n, last, pivot, *places in rows:
+        if pivot:
+            keys = [key for place in places for key, _ in kept_sides(word, place)]
+            own = (last, word, n, rest, keys[: keys.index(side)])
+            for short in shortened(rest):
+                pivots[short].append(own)
     if not pivots:
         return
-    for row in rows:
-        met = {}
-        for rest in shortened(row["rest"]):
-            for other in pivots.get(rest, ()):
-                if (other["last"], other["word"]) < (row["last"], row["word"]):
-                    met[other["word"]] = other
-        for other in met.values():
-            if one_edit(other["rest"], row["rest"]):
-                keys = [side for place in other["pivots"] for side, _ in kept_sides(other["word"], place)]
-                fits = lambda key: row["word"].startswith(key[1:]) if key[0] == ">" else row["word"].endswith(key[1:])
-                if next(filter(fits, keys)) == row["side"]:
-                    yield other, row
+    for _, rest, word, n, last, *_ in rows:
+        met = {other[1]: other for short in shortened(rest) for other in pivots.get(short, ()) if other[:2] < (last, word)}
+        for _, other, other_n, other_rest, earlier in met.values():
+            if one_edit(other_rest, rest) and not any(word.startswith(key[1:]) if key[0] == ">" else word.endswith(key[1:]) for key in earlier):
+                yield other, other_n, word, n
+
+
+def shared_sides(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch without the rows whose side no neighbour shares; the first and last row may have neighbours elsewhere."""
+    side = batch.column("side")
+    same = pc.equal(side[1:], side[:-1]).to_numpy(zero_copy_only=False)
+    return batch.filter(pa.array(np.append(True, same) | np.append(same, True)))
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
@@ -140,26 +144,27 @@ def near_pairs(words: DataFrame) -> DataFrame:
             rows = []
             for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True):
                 last, places, pivots = pivotal(word, order)
-                rows += [(side, rest, word, n, last, place in pivots, pivots) for place in places for side, rest in kept_sides(word, place)]
+                rows += [(side, rest, word, n, last, place in pivots, *pivots) for place in places for side, rest in kept_sides(word, place)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
-    names = ["side", "rest", "word", "n", "last", "pivot", "pivots"]
-    types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int32())]
+    names = ["side", "rest", "word", "n", "last", "pivot", "first", "second"]
+    types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.int32()]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
-        for _, group in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("side")):
+        tuples = (row for batch in batches if batch.num_rows for row in zip(*(c.to_pylist() for c in shared_sides(batch).columns), strict=True))
+        for _, group in groupby(tuples, itemgetter(0)):
             rows = list(group)
             if len(rows) > 1:
-                found += [(a["word"], a["n"], b["word"], b["n"]) for a, b in near_in_group(rows)]
+                found += near_in_group(rows)
             if len(found) > 50_000:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found, strict=True))), names=["a", "a_n", "b", "b_n"])
                 found = []
         if found:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found, strict=True))), names=["a", "a_n", "b", "b_n"])
 
-    entries = words.select("word", "n").mapInArrow(describe, "side string, rest string, word string, n long, last int, pivot boolean, pivots array<int>")
+    entries = words.select("word", "n").mapInArrow(describe, "side string, rest string, word string, n long, last int, pivot boolean, first int, second int")
     return entries.repartition("side").sortWithinPartitions("side").mapInArrow(match, "a string, a_n long, b string, b_n long")
 
 
