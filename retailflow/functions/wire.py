@@ -29,7 +29,7 @@ def parse_purchase_date(text: Column) -> Column:
     The form is picked by a pattern match first, so a date is parsed once
     with the pattern that fits instead of failing through the others.
     """
-    spaced = F.regexp_replace(text, NARROW_NBSP, " ")
+    spaced = F.replace(text, F.lit(NARROW_NBSP), F.lit(" "))
     with_comma, without_comma = DATE_IN_PATTERNS
     return (
         F.when(spaced.rlike(r"^\w+ \d+, \d+, "), F.try_to_timestamp(spaced, F.lit(with_comma)))

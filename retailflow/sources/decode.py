@@ -47,16 +47,9 @@ def _number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
-def _whole_int(text: Column) -> tuple[Column, Column]:
-    """(is valid, value) for a whole number within the 32-bit range."""
-    num = _number(text)
-    ok = (
-        num.isNotNull()
-        & ~F.isnan(num)
-        & (num == F.floor(num))
-        & num.between(_INT_LO, _INT_HI)
-    )
-    return ok, F.when(ok, num.cast("int"))
+def _is_int(num: Column) -> Column:
+    """Whether a number is whole and within the 32-bit range."""
+    return num.isNotNull() & ~F.isnan(num) & (num == F.floor(num)) & num.between(_INT_LO, _INT_HI)
 
 
 def decode_purchases(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
@@ -79,45 +72,42 @@ def decode_purchases(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     # of inlining a fresh JSON parse for every field it mentions.
     staged = df.select(*keep, v.alias("_v"), F.explode(F.array(objects)).alias("_all"))
 
-    v = F.col("_v")
+    # Numbers and dates are parsed in a step of their own: the reason and the
+    # fields both need them, and would each parse them again.
     o = F.get("_all", F.lit(0))
-    bare = F.trim(v, F.lit(JSON_BLANKS))
-    empty = v.isNull() | (bare == "") | (bare == "null")
-    malformed = (
-        o.isNull()
-        | (F.size("_all") != 2)
-        | ~F.get("_all", F.lit(1))["quantity"].eqNullSafe(F.xxhash64("_v").cast("string"))
-        | ~bare.startswith(F.lit("{"))
-        | ~bare.endswith(F.lit("}"))
+    bare = F.trim("_v", F.lit(JSON_BLANKS))
+    parsed = staged.select(
+        *keep,
+        o.alias("_o"),
+        (F.col("_v").isNull() | (bare == "") | (bare == "null")).alias("_empty"),
+        (
+            o.isNull()
+            | (F.size("_all") != 2)
+            | ~F.get("_all", F.lit(1))["quantity"].eqNullSafe(F.xxhash64("_v").cast("string"))
+            | ~bare.startswith(F.lit("{"))
+            | ~bare.endswith(F.lit("}"))
+        ).alias("_malformed"),
+        _number(o["quantity"]).alias("_quantity"),
+        _number(o["price"]).alias("_price"),
+        parse_purchase_date(o["purchaseDate"]).alias("_date"),
     )
-    q_text = o["quantity"]
-    q_ok, q_val = _whole_int(q_text)
-    p_text = o["price"]
-    p_num = _number(p_text)
-    d_text = o["purchaseDate"]
-    d_val = parse_purchase_date(d_text)
-
+    o, quantity = F.col("_o"), F.col("_quantity")
     reason = (
-        F.when(empty, "empty")
-        .when(malformed, "malformed")
-        .when(q_text.isNotNull() & ~q_ok, "bad_quantity")
-        .when(p_text.isNotNull() & p_num.isNull(), "bad_price")
-        .when(d_text.isNotNull() & d_val.isNull(), "bad_date")
+        F.when(F.col("_empty"), "empty")
+        .when(F.col("_malformed"), "malformed")
+        .when(o["quantity"].isNotNull() & ~_is_int(quantity), "bad_quantity")
+        .when(o["price"].isNotNull() & F.col("_price").isNull(), "bad_price")
+        .when(o["purchaseDate"].isNotNull() & F.col("_date").isNull(), "bad_date")
     )
 
-    fields = []
-    for f in PURCHASE.fields:
-        if f.name == "quantity":
-            expr = F.when(q_text.isNull(), F.lit(0)).otherwise(q_val)
-        elif f.name == "price":
-            expr = F.coalesce(p_num, F.lit(0.0))
-        elif f.name == "purchaseDate":
-            expr = d_val
-        else:
-            expr = o[f.name]
-        fields.append(expr.cast(f.dataType).alias(f.name))
-
-    decoded = staged.select(*keep, *fields, reason.alias(REASON))
+    typed = {
+        "quantity": F.when(o["quantity"].isNull(), F.lit(0)).when(_is_int(quantity), quantity.cast("int")),
+        "price": F.coalesce("_price", F.lit(0.0)),
+        "purchaseDate": F.col("_date"),
+    }
+    fields = [typed.get(f.name, o[f.name]).cast(f.dataType).alias(f.name) for f in PURCHASE.fields]
+
+    decoded = parsed.select(*keep, *fields, reason.alias(REASON))
     # Rejected rows keep nothing of the payload.  The record leaves through a
     # second one-element generator, so filters on ``reason`` or on decoded
     # fields stop here and read computed columns.
