@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.rewards import purchase_amount, reward_points
-from retailflow.operators.projections import purchase_patterns
+from retailflow.operators.projections import purchase_patterns as _purchase_patterns
 from retailflow.operators.sequences import latest_within, with_previous_time
 from retailflow.operators.summaries import distinct_deliveries, most_frequent, stop_points
 from retailflow.plans.purchases import decode_for_topics
@@ -48,7 +48,7 @@ def rewards_with_recency(rows: DataFrame, slices: int | None = None) -> DataFram
 
 def daily_patterns(rows: DataFrame) -> DataFrame:
     """Purchases, amount and most frequent item of each ZIP code and UTC day."""
-    patterns = purchase_patterns(rows).withColumn("day", F.to_date("date"))
+    patterns = _purchase_patterns(rows).withColumn("day", F.to_date("date"))
     found = most_frequent(patterns, ["zipCode", "day"], "item", "amount")
     return found.select("zipCode", "day", F.col("rows").alias("purchases"), "amount", F.col("top").alias("topItem"), F.col("top_rows").alias("topItemPurchases"))
 
