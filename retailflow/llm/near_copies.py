@@ -6,14 +6,18 @@
    key of that band, and connected representatives form a cluster.  A similar
    pair misses all bands with a probability below 0.0001, at a similarity of
    exactly 0.8, and far below that above it.
-3. Within a cluster values are compared a few at a time.  After each step the
-   pairs go whose similarity reaches the threshold with a posterior probability
-   below ``TOLERANCE``.  The rest is verified on the word sequences themselves.
+3. Texts of a cluster that agree on a band are candidates.  Their values are
+   compared a few at a time.  After each step the pairs go whose similarity
+   reaches the threshold with a posterior probability below ``TOLERANCE``.  The
+   rest is verified on the word sequences themselves.
 4. Verified links connect the documents of a class of near copies.
 
-Large clusters are cut into blocks of bounded size, and each pair of blocks is a
-task of its own, so no group has to fit one task; pairs exist only inside a
-task and leave it as one row per document.
+A cluster of bounded size is one group of work.  A larger one falls apart into
+the texts of each band value, so a text is sent at most once per band, however
+large its cluster grows; a pair belongs to the first band on which it agrees.
+Only a band value whose own texts exceed the bound is cut into blocks, and each
+pair of blocks is a group.  So none has to fit one task beyond the bound; pairs
+exist only inside a task and leave it as one row per document.
 
 Defined cases: words are parted by spaces and line feeds and compared in lower
 case.  A text of fewer than five words is one sequence.  A text without words
@@ -33,7 +37,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm.components import components
@@ -46,8 +50,9 @@ BAND_VALUES = 5
 #: MinHash values compared before candidates are judged again.
 STEP = 25
 TOLERANCE = 1e-6
-#: Text that one block of a cluster may hold.
+#: Text, and number of texts, that one block may hold.
 BLOCK_BYTES = 4 << 20
+BLOCK_TEXTS = 4000
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,19 +139,53 @@ def least_matches(compared: int, similar: float, tolerance: float) -> int:
     return compared
 
 
-def similar_pairs(hashes: np.ndarray, firsts: np.ndarray, blocks: np.ndarray, across: bool, similar: float, tolerance: float) -> Iterator[tuple[int, np.ndarray]]:
-    """For each text the later ones it is similar to, only those of the other block if ``across``."""
+def band_numbers(values: np.ndarray) -> np.ndarray:
+    """A number for each text and band; equal numbers mean equal values in the band."""
+    values = values.reshape(len(values), BANDS, BAND_VALUES)
+    total = np.zeros(values.shape[:2], np.uint64)
+    with np.errstate(over="ignore"):
+        for i in range(BAND_VALUES):
+            total = (total ^ values[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
+            total ^= total >> np.uint64(32)
+    return total
+
+
+def band_mates(bands: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text the later ones that agree with it on any band; ``bands`` has a row per text."""
+    orders = np.argsort(bands, axis=0, kind="stable")
+    places, ends = np.empty_like(orders), np.empty_like(orders)
+    for b, order in enumerate(orders.T):
+        ranked = bands[order, b]
+        places[order, b] = np.arange(len(order))
+        ends[order, b] = np.searchsorted(ranked, ranked, side="right")
+    mates = np.zeros(len(bands), bool)
+    for i in range(len(bands)):
+        for b in np.flatnonzero(ends[i] - places[i] > 1):
+            mates[orders[places[i, b] + 1 : ends[i, b], b]] = True
+        found = np.flatnonzero(mates)
+        mates[found] = False
+        yield found
+
+
+def similar_pairs(hashes: np.ndarray, firsts: np.ndarray, blocks: np.ndarray, across: bool, band: int, similar: float, tolerance: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text the later ones it is similar to.
+
+    Only those of the other block if ``across``.  Candidates agree on any band, or
+    if ``band`` is not negative, on that one first.
+    """
     runs, run_firsts = sequences(hashes, firsts)
     values = signatures(runs, run_firsts)
+    bands = band_numbers(values)
     sets = [np.unique(runs[a:b]) for a, b in zip(run_firsts[:-1], run_firsts[1:], strict=True)]
     sizes = np.array([len(s) for s in sets])
     edges = np.concatenate(([0], np.cumsum(sizes)))
     _, numbered = np.unique(np.concatenate(sets), return_inverse=True)
     own = np.zeros(len(numbered), bool)
-    for i in range(len(sets) - 1):
-        left = np.arange(i + 1, len(sets))
+    for i, left in enumerate(band_mates(bands if band < 0 else bands[:, band : band + 1])):
         if across:
             left = left[blocks[left] != blocks[i]]
+        if band > 0:
+            left = left[(bands[left, :band] != bands[i, :band]).all(1)]
         matches = np.zeros(len(left), np.int64)
         for k in range(STEP, values.shape[1] + 1, STEP):
             matches += (values[left, k - STEP : k] == values[i, k - STEP : k]).sum(1)
@@ -156,7 +195,9 @@ def similar_pairs(hashes: np.ndarray, firsts: np.ndarray, blocks: np.ndarray, ac
                 break
         if len(left):
             own[numbered[edges[i] : edges[i + 1]]] = True
-            shared = np.array([np.count_nonzero(own[numbered[edges[j] : edges[j + 1]]]) for j in left])
+            begins = np.cumsum(sizes[left]) - sizes[left]
+            at = np.arange(sizes[left].sum()) + np.repeat(edges[left] - begins, sizes[left])
+            shared = np.add.reduceat(own[numbered[at]], begins, dtype=np.int64)
             own[numbered[edges[i] : edges[i + 1]]] = False
             yield i, left[shared >= similar * (sizes[i] + sizes[left] - shared) - 1e-9]
 
@@ -175,25 +216,24 @@ def verify(similar: float, tolerance: float):
             hashes, firsts = word_hashes(group["text"].combine_chunks())
         nodes, copies = group["node"].to_numpy(), group["copies"].to_numpy()
         linked, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        for i, partners in similar_pairs(hashes, firsts, group["block"].to_numpy(), key[1]["low"].as_py() != key[1]["high"].as_py(), similar, tolerance):
+        across = key[2]["low"].as_py() != key[2]["high"].as_py()
+        for i, partners in similar_pairs(hashes, firsts, group["block"].to_numpy(), across, key[1].as_py(), similar, tolerance):
             linked[i] += copies[partners].sum()
             linked[partners] += copies[i]
-            for j in partners:
-                a, b = top(i), top(j)
-                root[max(a, b)] = min(a, b)
+            met = np.unique(np.append(root[partners], root[i]))
+            if len(met) > 1:
+                root[np.isin(root, met)] = met[0]
         some = linked > 0
-        return pa.table({"node": nodes[some], "linked": linked[some], "to": nodes[[top(i) for i in np.flatnonzero(some)]]})
+        return pa.table({"node": nodes[some], "linked": linked[some], "to": nodes[root[some]]})
 
     return links
 
 
+def blocks_of() -> Column:
+    """Blocks that a group of texts has to be cut into."""
+    return F.ceil(F.greatest(F.sum("n_bytes") / BLOCK_BYTES, F.count(F.lit(1)) / BLOCK_TEXTS, F.lit(1.0)))
+
+
 def near_copies(docs: DataFrame, *, similar: float = SIMILAR, tolerance: float = TOLERANCE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Class and links of every document: ``doc_id``, ``class_id``, ``n_links``.
 
@@ -213,15 +253,20 @@ def near_copies(docs: DataFrame, *, similar: float = SIMILAR, tolerance: float =
     first = banded.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     clusters = components(banded.join(first, "band").select(F.col("node").alias("a"), F.col("first").alias("b")).where("a != b").distinct())
 
-    members = clusters.join(classes.drop("bands"), "node")
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("n_bytes") / BLOCK_BYTES).alias("blocks"))
-    placed = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    members = clusters.join(classes, "node").select("root", "node", "words", "copies", "n_bytes", "bands")
+    whole = members.groupBy("root").agg(blocks_of().alias("blocks")).withColumn("band", F.when(F.col("blocks") == 1, -1))
+    members = cut_lineage(members.join(whole.select("root", "band"), "root"))
+    small = members.where("band is not null").select(F.col("root").alias("part"), "band", "node", "words", "copies", F.lit(1).cast("long").alias("blocks"))
+    by_band = members.where("band is null").select("node", "words", "copies", "n_bytes", F.posexplode("bands").alias("band", "part"))
+    shared = by_band.groupBy("part", "band").agg(blocks_of().alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    large = by_band.join(shared, ["part", "band"]).select(small.columns)
     others = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
         lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
     )
-    dealt = docs.join(placed, F.col("doc_id") == F.col("node")).select("root", "node", "words", "copies", "block", "text", F.explode(others).alias("pair"))
-    found = cut_lineage(dealt.groupBy("root", "pair").applyInArrow(verify(similar, tolerance), "node long, linked long, to long"))
+    placed = small.union(large).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = docs.join(placed, F.col("doc_id") == F.col("node")).select("part", "band", "node", "words", "copies", "block", "text", F.explode(others).alias("pair"))
+    found = cut_lineage(dealt.groupBy("part", "band", "pair").applyInArrow(verify(similar, tolerance), "node long, linked long, to long"))
     joined = components(found.select(F.col("node").alias("a"), F.col("to").alias("b")))
     linked = found.groupBy("node").agg(F.sum("linked").alias("linked")).join(joined, "node", "left")
     per_class = classes.drop("bands").join(linked, "node", "left").select("words", F.coalesce("root", "node").alias("class_id"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from retailflow.llm import near_copies as near_copies_module
 from retailflow.llm import personal_data, suffix_repeats
 from retailflow.llm.benchmark_leaks import benchmark_leaks
 from retailflow.llm.components import components
@@ -112,6 +113,33 @@ def test_near_copies_match_all_pairs(docs):
     assert all((got[i][0] == got[j][0]) for i, x in linked.items() for j in x) and got[33][0] == 30
 
 
+def test_large_clusters_lose_no_pair(docs, monkeypatch):
+    whole = {tuple(r) for r in near_copies(docs).collect()}
+    for texts, size in ((1, 4 << 20), (4000, 2000)):
+        monkeypatch.setattr(near_copies_module, "BLOCK_TEXTS", texts)
+        monkeypatch.setattr(near_copies_module, "BLOCK_BYTES", size)
+        assert {tuple(r) for r in near_copies(docs).collect()} == whole
+
+
+def test_a_large_group_of_variants_matches_all_pairs(spark, monkeypatch):
+    # Invented notices that differ in one word of 40, or in two.
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(40)]
+    texts = []
+    for i in range(300):
+        words = list(base)
+        words[rng.choice((0, 1, 20, 38, 39))] = f"x{i % 90}"
+        if i % 3 == 0:
+            words[rng.randrange(40)] = "y"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(36)} for t in texts]
+    want = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for most in (4000, 70):
+        monkeypatch.setattr(near_copies_module, "BLOCK_TEXTS", most)
+        assert [r.n_links for r in sorted(near_copies(docs).collect())] == want
+
+
 def test_components_of_a_long_path(spark):
     path = random.Random(1).sample(range(100), 100)
     edges = spark.createDataFrame([*zip(path, path[1:], strict=False), (200, 201)], "a long, b long")
