@@ -9,9 +9,11 @@ digest.  Digests are grouped over the whole corpus, the occurrence with the
 smallest key and then the smallest offset stays, and all others are removed.  The result keeps the removed ranges in offsets of the
 original text, so that a removal can be traced or undone.
 
-Counts of a digest are added up before they are exchanged, and the rows of a
-digest are joined, never gathered, so a line that stands in a third of all
-documents is no task's burden.
+Counts of a digest are added up before they are exchanged.  A digest that makes
+up at least one ``COMMON``-th of all repeated ones is common; there are at most
+``COMMON`` of them, so their first places go to every task, and their occurrences
+are spread over all tasks.  A line that stands in a third of all documents is no
+task's burden.
 
 Defined cases: a null text counts as empty.  White space without words stays.  Rows that repeat key and text are one occurrence.  Rows with
 a null key come first in rank and stay as they are.
@@ -23,14 +25,17 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm.tables import keyed_text, read_documents, text_slices
+from retailflow.llm.tables import cut_lineage, keyed_text, read_documents, text_slices
 
 #: Words from which on a sentence is compared by itself.
 LEAST_WORDS = 5
+#: Bound on the digests whose first places are sent to every task.
+COMMON = 10_000
 UNIT = r"[^\n.!?]*(?:[.!?]+(?![\s])[^\n.!?]*)*[.!?]*\s*"
 
 
@@ -102,27 +107,40 @@ def remove_repeated_lines(docs: DataFrame, *, least_words: int = LEAST_WORDS, id
     docs = keyed_text(docs, id_col, text_col).withColumn("version", F.xxhash64("text"))
     found = units(docs, least_words)
     place = F.struct("doc_id", "at", "version")
-    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    first = cut_lineage(found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n")).where("first != last").drop("last"))
+    total = first.agg(F.sum("n")).first()[0] or 0
+    common = F.broadcast(first.where(F.col("n") * COMMON >= total).select("digest", F.col("first").alias("common_first")))
+    # An occurrence of a common digest needs no partner any more; its own place spreads it.
+    spread = F.when(F.col("common_first").isNull(), F.col("digest")).otherwise(F.encode(F.concat_ws(":", "doc_id", "at", "start"), "utf-8"))
     removed = (
-        found.join(first, "digest")
-        .where(place != F.col("first"))
+        found.join(common, "digest", "left")
+        .where(F.col("common_first").isNull() | (place != F.col("common_first")))
+        .withColumn("digest", spread)
+        .join(first.where(F.col("n") * COMMON < total).select("digest", "first"), "digest", "left")
+        .where(F.col("common_first").isNotNull() | (place != F.col("first")))
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
     )
-    stays = F.aggregate(
-        "removed",
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
-        lambda done, cut: F.struct(F.concat(done["text"], F.substr("text", done["at"] + 1, cut["start"] - done["at"])).alias("text"), cut["end"].alias("at")),
-        lambda done: F.concat(done["text"], F.substr("text", done["at"] + 1)),
-    )
-    return docs.join(removed, ["doc_id", "version"], "left").select(
-        "doc_id",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(stays).alias("text"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
-        F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>")).alias("removed"),
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    return (
+        docs.join(removed, ["doc_id", "version"], "left")
+        .select("doc_id", "text", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), F.coalesce("removed", none).alias("removed"))
+        .mapInArrow(take_out, "doc_id long, text string, n_removed int, removed array<struct<start:int,end:int>>")
     )
 
 
+def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the ranges ``removed`` out of each ``text``, in one pass over it."""
+    for batch in text_slices(batches):
+        some = pc.greater(batch.column("n_removed"), 0)
+        kept = []
+        for text, removed in zip(batch.column("text").filter(some).to_pylist(), batch.column("removed").filter(some), strict=True):
+            starts, ends = (removed.values.field(name).to_pylist() for name in ("start", "end"))
+            kept.append("".join([text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True)]))
+        texts = pc.replace_with_mask(batch.column("text"), some, pa.array(kept, batch.column("text").type))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, batch.column("n_removed"), batch.column("removed")], names=batch.schema.names)
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines and sentences that stand earlier in the corpus."""
     return remove_repeated_lines(read_documents(spark, folder))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailflow.llm import near_copies as near_copies_module
-from retailflow.llm import personal_data, suffix_repeats
+from retailflow.llm import personal_data, repeated_lines, suffix_repeats
 from retailflow.llm.benchmark_leaks import benchmark_leaks
 from retailflow.llm.components import components
 from retailflow.llm.exact_copies import exact_copies, grace
@@ -158,6 +159,20 @@ def test_repeated_sentences_keep_their_first_place(docs):
     assert after[35] != before[35] and before[35].split(". ")[-1]
 
 
+def test_common_and_rare_lines_are_removed_alike(docs, monkeypatch):
+    spread = {tuple(r) for r in remove_repeated_lines(docs).select("doc_id", "text", "n_removed").collect()}
+    monkeypatch.setattr(repeated_lines, "COMMON", 1)
+    assert {tuple(r) for r in remove_repeated_lines(docs).select("doc_id", "text", "n_removed").collect()} == spread
+
+
+def test_many_lines_leave_a_long_text_quickly(spark):
+    lines = [f"made-up line number {i} of a very long text\n" for i in range(30_000)]
+    docs = spark.createDataFrame([(1, "".join(lines)), (2, "Ünlike.\n" + "".join(lines[::-1]) + "The end")], "doc_id long, text string")
+    start = time.monotonic()
+    assert texts_of(remove_repeated_lines(docs)) == {1: "".join(lines), 2: "Ünlike.\nThe end"}
+    assert time.monotonic() - start < 60
+
+
 def test_short_lines_and_sentences_repeat_too(spark):
     passage = "The harbour opens at six in summer. Bring coins. Boats leave every hour until the evening. No dogs."
     texts = [
