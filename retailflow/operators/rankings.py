@@ -153,6 +153,35 @@ def snapshot_json(ranked: DataFrame, group: str = "industry") -> DataFrame:
     )
 
 
+def daily_volumes(ticks: DataFrame) -> DataFrame:
+    """symbol, day, shares (all trades up to the end of that UTC day), industry of the first trade.
+
+    A symbol has a row for every day from its first trade to the last of the
+    whole table.  Ticks are summed by symbol and day first; only those sums, at
+    most one per day, are put in order.
+    """
+    trades = ticks.where(F.col("action") == TRADE).select("seq", "symbol", "shares", "industry", F.to_date("traded_at").alias("day"))
+    last = F.lit(trades.agg(F.max("day")).first()[0]).cast("date")
+    sums = trades.distinct().groupBy("symbol", "day").agg(
+        F.sum(F.col("shares").cast("long")).alias("sum"), F.min_by("industry", "seq").alias("industry"), F.min("seq").alias("seq")
+    )
+    of_symbol = Window.partitionBy("symbol")
+    by_day = of_symbol.orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last)
+    totals = sums.select(
+        "symbol", "day", until.alias("until"), F.coalesce(F.sum("sum").over(by_day), F.lit(0)).alias("shares"), F.min_by("industry", "seq").over(of_symbol).alias("industry")
+    )
+    return totals.select("symbol", F.explode(F.sequence("day", "until")).alias("day"), "shares", "industry")
+
+
+def daily_leaderboards(ticks: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each industry's top k at the end of every day, with the symbol's rank of the day before."""
+    ranked = top_k(daily_volumes(ticks), ["industry", "day"], k, "first")
+    before = Window.partitionBy("symbol").orderBy("day")
+    previous = F.when(F.lag("day").over(before) == F.date_sub("day", 1), F.lag("rank").over(before))
+    return ranked.select("industry", "day", "rank", "symbol", "shares", previous.alias("previousRank"))
+
+
 def import_snapshots(snapshots: DataFrame, k: int = TOP_K) -> DataFrame:
     """Re-rank exported snapshots and keep the k best entries of each.
 

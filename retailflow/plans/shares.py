@@ -68,3 +68,8 @@ def approx_share_leaders(spark: SparkSession, folder: str) -> DataFrame:
     ticks needs, so a summary with errors would save nothing.
     """
     return top_k_keep_ties(spark, folder)
+
+
+def leaderboard_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five per industry at the end of every day, one symbol per volume."""
+    return R.daily_leaderboards(_ticks(spark, folder))

@@ -1,4 +1,4 @@
-"""Jobs over whole topics: merging them, compacting a changelog, auditing routed records."""
+"""Jobs over whole topics: merging them, compacting a changelog or reading it as a history, auditing routed records."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from retailflow.functions.cards import mask_card
 from retailflow.operators.audit import with_trace
 from retailflow.operators.numbering import number_rows
 from retailflow.operators.routing import merge_streams
+from retailflow.operators.sequences import with_next_row
 from retailflow.operators.tables import latest_by_key
 from retailflow.plans.purchases import JOINED, accepted, decode_for_topics, reward_routing
 from retailflow.schemas import PURCHASE_FIELDS
 from retailflow.session import materialised, use_utc
-from retailflow.sources.decode import REASON
+from retailflow.sources.decode import REASON, decode_purchases, split_rejects
 from retailflow.sources.tables import read_table
 
 TRANSACTIONS = "transactions"
@@ -64,6 +65,21 @@ def compact_changelog(changelog: DataFrame, recent: str = RECENT) -> DataFrame:
     return older.select(*columns, F.lit("base").alias("part")).unionByName(fresh.select(*columns, F.lit("recent").alias("part")))
 
 
+def card_history(changelog: DataFrame, slices: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every state the card table had, and rejects as ``seq, reason``.
+
+    A row holds from ``validFrom`` until the key's next record at ``validTo``, or
+    still does if that is null.  Records without a value, and rejects, only end
+    the row before.
+    """
+    records = changelog.where(F.col("key").isNotNull()).select("key", "seq", "value", "arrived_at")
+    upcoming = with_next_row(records, "key", "seq", F.struct("seq", "arrived_at"), "next", slices)
+    decoded = decode_purchases(upcoming.where(F.col("value").isNotNull()), keep=("key", "seq", "arrived_at", "next"))
+    good, rejects = split_rejects(decoded)
+    history = good.select("key", "seq", F.col("arrived_at").alias("validFrom"), F.col("next.seq").alias("nextSeq"), F.col("next.arrived_at").alias("validTo"), *PURCHASE_FIELDS)
+    return history, rejects
+
+
 def audit_lines(topic_rows: DataFrame) -> DataFrame:
     """One labelled line per topic record; rejects have none."""
     return with_trace(accepted(topic_rows)).select("seq", "topic", "line")
@@ -86,3 +102,9 @@ def routing_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """A line for every record that the reward routing job writes."""
     use_utc(spark)
     return audit_lines(reward_routing(read_table(spark, folder, "purchase_log")))
+
+
+def department_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The card table as of any moment, from its changelog."""
+    use_utc(spark)
+    return card_history(read_table(spark, folder, "joined_purchase_log"))[0]

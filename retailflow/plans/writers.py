@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.plans import customers, purchases, shares, topics
+from retailflow.plans import customers, purchases, shares, stores, topics
 from retailflow.session import materialised, use_utc
 from retailflow.sources.decode import split_rejects
 from retailflow.sources.tables import read_table
@@ -65,3 +65,42 @@ def write_compacted_changelog(changelog: DataFrame, out: str) -> None:
     if live_batches(spark, path):
         records = records.unionByName(read_latest_version(spark, path).drop("part"))
     write_tables(out, changelog=topics.compact_changelog(records))
+
+
+def write_store_days(log: DataFrame, out: str) -> None:
+    """Daily sales after new arrivals: ``days``, ``purchases`` and ``rejects``.
+
+    ``purchases`` holds every purchase seen so far at its first delivery, so one
+    delivered again in a later run counts once.  It holds card numbers, as the
+    topic does.
+    """
+    spark, path = log.sparkSession, os.path.join(out, "purchases")
+    use_utc(spark)
+    decoded = materialised(stores.decoded_arrivals(log))
+    seen, rejects = stores.accepted_once(decoded), stores.undated(decoded)
+    if live_batches(spark, path):
+        seen = stores.first_deliveries(seen.unionByName(read_latest_version(spark, path)))
+    if live_batches(spark, os.path.join(out, REJECTS)):
+        rejects = rejects.union(read_latest_version(spark, os.path.join(out, REJECTS))).distinct()
+    write_tables(out, purchases=seen, **{REJECTS: rejects})
+    write_tables(out, days=stores.store_days(read_latest_version(spark, path)))
+
+
+def write_visits(spark: SparkSession, folder: str, out: str) -> None:
+    """Store visits and the items bought together on them: ``visits``, ``pairs`` and ``rejects``."""
+    use_utc(spark)
+    decoded = materialised(stores.decoded_arrivals(read_table(spark, folder, "purchase_log")))
+    bought = materialised(stores.visit_purchases(stores.accepted_once(decoded)))
+    write_tables(out, visits=stores.visits(bought), pairs=stores.item_pairs(bought), **{REJECTS: split_rejects(decoded)[1]})
+
+
+def write_daily_boards(spark: SparkSession, folder: str, out: str) -> None:
+    """Leader boards of every day: ``boards``."""
+    write_tables(out, boards=shares.leaderboard_daily_job(spark, folder))
+
+
+def write_card_history(spark: SparkSession, folder: str, out: str) -> None:
+    """The card table's history: ``history`` and ``rejects``."""
+    use_utc(spark)
+    history, rejects = topics.card_history(read_table(spark, folder, "joined_purchase_log"))
+    write_tables(out, history=history, **{REJECTS: rejects})
