@@ -16,7 +16,7 @@ from retailflow.llm.benchmark_leaks import benchmark_leaks
 from retailflow.llm.mixing import repeat_documents
 from retailflow.llm.near_copies import near_copies
 from retailflow.llm.quality import good_documents
-from retailflow.llm.tables import broadcast_if_few, cut_lineage, read_documents
+from retailflow.llm.tables import broadcast_if_small, cut_lineage, read_documents
 from retailflow.llm.token_files import token_ids_of
 from retailflow.session import scratch_path
 from retailflow.sources.tables import read_table
@@ -24,7 +24,7 @@ from retailflow.sources.tables import read_table
 
 def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """Drop the documents with these keys."""
-    return docs.join(broadcast_if_few(cut_lineage(doc_ids.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(cut_lineage(doc_ids.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_bad(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

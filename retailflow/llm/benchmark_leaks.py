@@ -8,7 +8,8 @@ find questions whose case was changed, where capitals no longer tell the names.
 Where windows meet, the question is laid over the document at that place and two
 things are checked: how many of its words agree, as templates or in lower case,
 and whether its placeholders are filled consistently, that is, whether equal
-values of the question stand for equal values in the document.  A re-parameterised
+values of the question stand for equal values in the document, and different ones
+for different ones.  A re-parameterised
 question passes, a text that merely has numbers and names in the same places does
 not.  A question may lie in pieces at several places of a document; each of its
 words counts once, however often the document repeats it.
@@ -16,8 +17,11 @@ words counts once, however often the document repeats it.
 Everything is an expression of Spark's own.  Questions of the same words are
 matched once.
 
-Defined cases: a null text has no words.  Questions of fewer than ``WINDOW`` words
-match nothing.  Template windows with less than ``LITERAL`` plain words tell too
+Questions of fewer than ``WINDOW`` words are one window, which a document has to hold
+whole.
+
+Defined cases: a null text has no words, and a question without words matches
+nothing.  Template windows with less than ``LITERAL`` plain words tell too
 little; a question that has no others, such as one written in capitals, is only
 compared in lower case.  Documents or questions with a null key are left out.  Rows that
 repeat a key are judged together.
@@ -30,7 +34,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm.tables import broadcast_if_few, cut_lineage, keyed_text, read_documents
+from retailflow.llm.tables import broadcast_if_small, cut_lineage, keyed_text, read_documents
 from retailflow.sources.tables import read_table
 
 WINDOW = 8
@@ -70,15 +74,24 @@ def typed(word: Column) -> Column:
     return F.when(word.rlike("^[^\\p{L}]*[0-9]"), NUMBER).when(word.rlike("^\\p{Lu}"), NAME).when(word.isin(*UNITS), UNIT).otherwise(F.lower(word))
 
 
-def windows(words: Column) -> Column:
-    """A hash of every window of ``WINDOW`` words, in order.  ``words`` is used more than once."""
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - (WINDOW - 1))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
+def windows(words: Column, size: Column) -> Column:
+    """A hash of every window of ``size`` words, in order, from the words' own hashes.  ``words`` is used more than once."""
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
+
+
+def both_windows(words: Column, sizes: list[Column]) -> Column:
+    """For every place the hashes of its windows of each size, as templates and in lower case.
+
+    The two are equal where a window has no placeholder.  Hashes are null where a
+    longer window would pass the end.
+    """
 
+    def of_all_sizes(hashes: Column, name: str) -> Column:
+        return once(hashes, lambda h: F.arrays_zip(*[windows(h, size).alias(f"{name}{i}") for i, size in enumerate(sizes)]))
 
-def both_windows(words: Column) -> Column:
-    """For every window its hashes as a ``template`` and in ``lower`` case; they are equal where it has no placeholder."""
-    return F.arrays_zip(once(F.transform(words, typed), windows).alias("template"), once(F.transform(words, F.lower), windows).alias("lower"))
+    template, lower = F.transform(words, lambda w: F.xxhash64(typed(w))), F.transform(words, lambda w: F.xxhash64(F.lower(w)))
+    return F.arrays_zip(of_all_sizes(template, "template").alias("template"), of_all_sizes(lower, "lower").alias("lower"))
 
 
 def telling(shape: Column, at: Column) -> Column:
@@ -89,9 +102,9 @@ def telling(shape: Column, at: Column) -> Column:
 def benchmark_questions(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per distinct question: ``question_id``, ``items``, ``asked`` (its words) and ``shape`` (what they are compared as)."""
     asked = keyed_text(benchmark, id_col, text_col).where("doc_id is not null").select("doc_id", words_of(F.col("text")).alias("asked"))
-    tells = F.exists(F.sequence(F.lit(0), F.size("asked") - WINDOW), lambda at: telling(F.col("shape"), at))
+    tells = F.exists(F.sequence(F.lit(0), F.greatest(F.size("asked") - WINDOW, F.lit(0))), lambda at: telling(F.col("shape"), at))
     return (
-        asked.where(F.size("asked") >= WINDOW)
+        asked.where(F.size("asked") > 0)
         .groupBy("asked")
         .agg(F.min("doc_id").alias("question_id"), F.sort_array(F.collect_set("doc_id")).alias("items"))
         .withColumn("shape", F.transform("asked", typed))
@@ -105,19 +118,24 @@ def benchmark_leaks(
     """Documents that hold a benchmark question: ``doc_id``, ``item_id`` and ``share`` of its words, one row per pair."""
     docs = keyed_text(docs, id_col, text_col).where("doc_id is not null")
     questions = cut_lineage(benchmark_questions(benchmark, item_col, item_text_col))
-    placed = questions.select("question_id", "shape", F.posexplode(both_windows(F.col("asked"))).alias("item_at", "hashes"))
-    kinds = F.when(telling(F.col("shape"), F.col("item_at")), F.array("hashes.template", "hashes.lower")).otherwise(F.array("hashes.lower"))
-    asked = broadcast_if_few(cut_lineage(placed.select("question_id", "item_at", F.explode(F.array_distinct(kinds)).alias("window"))))
+    placed = questions.select("question_id", "shape", F.posexplode(both_windows(F.col("asked"), [F.least(F.size("asked"), F.lit(WINDOW))])).alias("item_at", "hashes"))
+    template, lower = "hashes.template.template0", "hashes.lower.lower0"
+    kinds = F.when(telling(F.col("shape"), F.col("item_at")), F.array(template, lower)).otherwise(F.array(lower))
+    # Documents get windows of the usual size and of the lengths of shorter questions.
+    short = sorted(r.n for r in questions.select(F.size("asked").alias("n")).where(F.col("n") < WINDOW).distinct().collect())
+    sizes = [F.lit(n) for n in (WINDOW, *short)]
+    hashes = F.array(*[F.col(f"hashes.{kind}.{kind}{i}") for kind in ("template", "lower") for i in range(len(sizes))])
+    asked = broadcast_if_small(cut_lineage(placed.select("question_id", "item_at", F.explode(F.array_distinct(kinds)).alias("window"))))
     hits = cut_lineage(
-        docs.select("doc_id", F.posexplode(once(words_of(F.col("text")), both_windows)).alias("at", "hashes"))
-        .select("doc_id", "at", F.explode(F.array_distinct(F.array("hashes.template", "hashes.lower"))).alias("window"))
+        docs.select("doc_id", F.posexplode(once(words_of(F.col("text")), lambda words: both_windows(words, sizes))).alias("at", "hashes"))
+        .select("doc_id", "at", F.explode(F.array_distinct(hashes)).alias("window"))
         .join(asked, "window")
         .select("doc_id", "question_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .distinct()
     )
     laid = (
-        docs.join(broadcast_if_few(hits), "doc_id")
-        .join(broadcast_if_few(questions), "question_id")
+        docs.join(broadcast_if_small(hits), "doc_id")
+        .join(broadcast_if_small(questions), "question_id")
         .select("doc_id", "question_id", "items", F.size("asked").alias("n"), once(overlap(words_of(F.col("text")), F.col("asked"), F.col("shape"), F.col("shift")), agreement).alias("found"))
     )
     return (
@@ -126,7 +144,7 @@ def benchmark_leaks(
         .distinct()
         .groupBy("doc_id", "question_id", "items", "n")
         .agg((F.count("*") / F.col("n")).alias("share"))
-        .where(F.col("share") >= held)
+        .where(F.col("share") >= F.when(F.col("n") < WINDOW, 1.0).otherwise(held))
         .select("doc_id", F.explode("items").alias("item_id"), "share")
     )
 
@@ -146,8 +164,8 @@ def agreement(met: Column) -> Column:
     def count(agreed: Column) -> Column:
         slots = F.filter(agreed, lambda x: x["shape"].isin(NUMBER, UNIT, NAME))
         fillings = F.array_distinct(F.transform(slots, lambda x: F.struct(F.lower(x["asked"]), F.lower(x["found"]))))
-        values = F.array_distinct(F.transform(slots, lambda x: F.lower(x["asked"])))
-        return F.struct(F.transform(agreed, lambda x: x["place"]).alias("words"), F.size(slots).alias("slots"), (F.size(fillings) - F.size(values)).alias("loose"))
+        values, others = F.array_distinct(F.transform(slots, lambda x: F.lower(x["asked"]))), F.array_distinct(F.transform(slots, lambda x: F.lower(x["found"])))
+        return F.struct(F.transform(agreed, lambda x: x["place"]).alias("words"), F.size(slots).alias("slots"), (F.size(fillings) - F.least(F.size(values), F.size(others))).alias("loose"))
 
     return once(agreed, count)
 

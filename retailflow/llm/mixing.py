@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailflow.llm.tables import broadcast_if_few, cut_lineage, read_documents
+from retailflow.llm.tables import broadcast_if_small, cut_lineage, read_documents
 
 #: No document enters the mix more often.
 MOST = 2.0
@@ -118,7 +118,7 @@ def draws(sized: DataFrame, per_source: DataFrame, most: float) -> DataFrame:
     rate = F.round(F.coalesce(F.least(F.col("prior") * F.exp("tilt"), F.lit(most)), F.lit(0.0)), 9)
     part = rate - F.floor(rate)
     return (
-        sized.join(broadcast_if_few(per_source.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")), "left")
+        sized.join(broadcast_if_small(per_source.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")), "left")
         .withColumn("whole", F.floor(rate))
         .withColumn("bin", F.when(part > 0, F.least(F.floor(number_of(F.col("doc_id")) / part * (BINS / 2)), F.lit(BINS))))
     )

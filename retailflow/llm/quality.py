@@ -8,8 +8,10 @@ is the document's score.
 
 Only documents carry labels, so in training each line takes that of its
 document.  The field is fitted on a bounded sample of labelled documents
-(``EXAMPLES``, chosen by a hash of the key; texts of more than ``MOST_LINES``
-lines are no examples).  Scoring covers every document in full.
+(``EXAMPLES``, chosen by a hash of the key), of which a text of more than
+``MOST_LINES`` lines gives a stretch of that many, chosen likewise.  So what the
+driver gathers has a fixed bound of about 40 MB.  Scoring covers every document in
+full.
 
 Defined cases: a null or empty text is one line without characters and gets the
 score the field gives such a line.  Documents whose label is null are no
@@ -19,6 +21,7 @@ examples (0.5 without any).
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +33,7 @@ from retailflow.llm.tables import distinct_words, keyed_text, read_documents, te
 from retailflow.sources.tables import read_table
 
 EXAMPLES = 4000
-MOST_LINES = 5000
+MOST_LINES = 256
 #: Training cuts long texts into chains of this many lines.
 CHAIN = 64
 STEPS = 250
@@ -182,9 +185,11 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
         for batch in text_slices(batches):
             own, _, firsts = line_features(batch.column("text"))
             for i, label in enumerate(batch.column("quality").to_pylist()):
-                part = own[firsts[i] : firsts[i + 1]]
-                if len(part) <= MOST_LINES:
-                    yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(i, 1), "quality": pa.array([label], pa.int32()), "lines": [part.astype("<f4").tobytes()]})
+                start = firsts[i]
+                if (spare := firsts[i + 1] - start - MOST_LINES) > 0:
+                    start += zlib.crc32(str(batch.column("doc_id")[i]).encode()) % (spare + 1)
+                part = own[start : min(start + MOST_LINES, firsts[i + 1])]
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(i, 1), "quality": pa.array([label], pa.int32()), "lines": [part.astype("<f4").tobytes()]})
 
     rows = (
         docs.join(F.broadcast(chosen.select("doc_id", F.col("quality").cast("int").alias("quality"))), "doc_id")

@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailflow.session import ensure_checkpoint_dir
 from retailflow.sources.tables import read_table
@@ -16,8 +17,8 @@ from retailflow.sources.tables import read_table
 #: Bytes of text that a task works on at a time, so long documents arriving
 #: together stay within a worker's memory.
 SLICE_BYTES = 8 << 20
-#: Rows up to which a table of narrow rows may be broadcast.
-FEW_ROWS = 200_000
+#: Size up to which a table may be broadcast.
+SMALL_BYTES = 16 << 20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,12 +40,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_few(df: DataFrame, most: int = FEW_ROWS) -> DataFrame:
-    """Mark a materialised table of narrow rows for broadcast if it has at most so many.
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes: 16 bytes for each value, and the text of strings."""
+    size = F.lit(16 * len(df.columns)).cast("long")
+    for field in df.schema:
+        if isinstance(field.dataType, T.ArrayType):
+            size += F.coalesce(F.greatest(F.size(field.name), F.lit(0)) * 16, F.lit(0))
+            if isinstance(field.dataType.elementType, T.StringType):
+                size += F.coalesce(F.octet_length(F.array_join(field.name, "")), F.lit(0))
+        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+    return size
+
+
+def broadcast_if_small(df: DataFrame, most: int = SMALL_BYTES) -> DataFrame:
+    """Mark a materialised table for broadcast if its rows take at most so many bytes.
 
     Beyond that the join exchanges both sides.
     """
-    return F.broadcast(df) if df.count() <= most else df
+    return F.broadcast(df) if (df.agg(F.sum(row_bytes(df))).first()[0] or 0) <= most else df
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailflow.llm.tables import broadcast_if_few, cut_lineage, keyed_text, read_documents, text_bytes, text_slices
+from retailflow.llm.tables import broadcast_if_small, cut_lineage, keyed_text, read_documents, text_bytes, text_slices
 from retailflow.llm.token_files import gather
 from retailflow.session import scratch_path
 
@@ -46,8 +46,8 @@ ALIGNED_BYTES = 2 << 20
 #: Pieces whose tokens a process remembers at most.
 REMEMBERED = 500_000
 ENCODED_TOGETHER = 300
-#: Distinct links up to which their counts (three numbers each) are sent to all tasks; beyond, both sides are exchanged.
-FEW_LINKS = 4_000_000
+#: Size up to which the counts of distinct links are sent to all tasks; beyond, both sides are exchanged.
+LINK_BYTES = 256 << 20
 SPACE = 32
 #: Where byte-level tokenizers part a text before they join bytes.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -284,7 +284,7 @@ def score_links(aligned_docs: DataFrame) -> DataFrame:
     must be a written table, as it is read three times.
     """
     rows = aligned_docs.withColumn("row", F.monotonically_increasing_id())
-    counts = broadcast_if_few(cut_lineage(link_counts(aligned_docs)), FEW_LINKS)
+    counts = broadcast_if_small(cut_lineage(link_counts(aligned_docs)), LINK_BYTES)
     each = rows.select("row", F.inline("links")).join(counts, ["a", "b"])
     scores = each.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("documents")).alias("count_sum"))
     none = {"n_best": 0, "count_sum": 0}

@@ -20,7 +20,7 @@ from retailflow.llm.mixing import mix_documents, repeat_documents
 from retailflow.llm.near_copies import near_copies
 from retailflow.llm.quality import document_quality, marginals, score_quality
 from retailflow.llm.repeated_lines import remove_repeated_lines
-from retailflow.llm.tables import keyed_text
+from retailflow.llm.tables import broadcast_if_small, keyed_text
 from retailflow.llm.token_counts import WORD_MARK, count_tokens, token_counts
 from retailflow.llm.token_files import TokenFile, WordEncoder, perfect_hash, read_token_files, slots_of, write_token_files
 
@@ -208,6 +208,27 @@ def test_leaks_are_found_in_any_case(spark):
     assert {(r.doc_id, r.item_id, r.share) for r in found.collect()} == {(1, 7, 1.0), (2, 7, 1.0), (3, 8, 1.0), (4, 8, 1.0)}
 
 
+def test_different_values_must_stay_different(spark):
+    asked = "A train leaves Ulm at 9 and travels 120 km to Bonn while Ulm sends another train after 30 minutes towards the coast"
+    same = asked.replace("Ulm", "Gera").replace("Bonn", "Gera").replace("120", "9").replace("30", "9")
+    other = asked.replace("Ulm", "Gera").replace("Bonn", "Kiel").replace("120", "75").replace("30", "45")
+    found = benchmark_leaks(spark.createDataFrame([(1, same), (2, other)], "doc_id long, text string"), spark.createDataFrame([(7, asked)], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [2]
+
+
+def test_short_questions_are_found_whole(spark):
+    rows = [(1, "So, who built the old mill? Nobody knows."), (2, "Who built the old house"), (3, "WHO BUILT THE OLD MILL"), (4, "mill"), (5, "Tell how far it is to Gera")]
+    items = [(7, "Who built the old mill?"), (8, "Tell how far it is to Ulm"), (9, ""), (10, "How far is it to Ulm")]
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.share) for r in found.collect()} == {(1, 7, 1.0), (3, 7, 1.0), (5, 8, 1.0)}
+
+
+def test_only_small_tables_are_broadcast(spark):
+    few_but_long = spark.createDataFrame([(i, ["x" * 9000] * 10) for i in range(20)], "a long, b array<string>")
+    plan = lambda df: df._jdf.queryExecution().toString()
+    assert "broadcast" in plan(broadcast_if_small(few_but_long)) and "broadcast" not in plan(broadcast_if_small(few_but_long, 1 << 20))
+
+
 def test_a_repeated_phrase_is_no_leak_but_a_question_in_pieces_is(spark):
     words = [f"w{chr(97 + i // 6)}{chr(97 + i % 6)}" for i in range(32)]
     phrase, halves = " ".join(words[:8]), (" ".join(words[:16]), " ".join(words[16:]))
