@@ -115,9 +115,9 @@ def remove_repeated_lines(docs: DataFrame, *, least_words: int = LEAST_WORDS, id
     removed = (
         found.join(common, "digest", "left")
         .where(F.col("common_first").isNull() | (place != F.col("common_first")))
-        .withColumn("digest", spread)
+        .select(spread.alias("digest"), "doc_id", "version", "at", "start", "end", F.col("common_first").isNotNull().alias("common"))
         .join(first.where(F.col("n") * COMMON < total).select("digest", "first"), "digest", "left")
-        .where(F.col("common_first").isNotNull() | (place != F.col("first")))
+        .where(F.col("common") | (place != F.col("first")))
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
     )
