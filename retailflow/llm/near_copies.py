@@ -52,7 +52,7 @@ STEP = 25
 TOLERANCE = 1e-6
 #: Text, and number of texts, that one block may hold.
 BLOCK_BYTES = 4 << 20
-BLOCK_TEXTS = 4000
+BLOCK_TEXTS = 1000
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
