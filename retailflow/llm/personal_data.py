@@ -256,9 +256,9 @@ def listed(spans: list[tuple[int, int, int]]) -> str:
 def find_personal_data(docs: DataFrame, *, sample: int = EXAMPLES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Personal data of every document.
 
-    Returns ``doc_id``, the number of spans of each kind, ``base_sha256`` (of the
-    patterns' spans) and ``spans``, all spans as ``kind:start:end`` by kind and
-    start, joined by commas.
+    Returns ``doc_id``, for each kind the number of the patterns' spans, ``base_sha256``
+    (of these spans) and ``spans``, which also has the model's: all spans as
+    ``kind:start:end`` by kind and start, joined by commas.
     """
     docs = keyed_text(docs, id_col, text_col)
     model = fit_on_sample(docs, sample)
@@ -269,10 +269,9 @@ def find_personal_data(docs: DataFrame, *, sample: int = EXAMPLES, id_col: str =
             counts, digests, lists = [], [], []
             for text in batch.column("text").to_pylist():
                 known = usual(text)
-                spans = known + added(text, known, model)
-                counts.append([sum(kind == k for kind, *_ in spans) for k in range(len(KINDS))])
+                counts.append([sum(kind == k for kind, *_ in known) for k in range(len(KINDS))])
                 digests.append(hashlib.sha256(listed(known).encode()).hexdigest())
-                lists.append(listed(spans))
+                lists.append(listed(known + added(text, known, model)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in zip(*counts, strict=True)), pa.array(digests), pa.array(lists)],
                 names=["doc_id", *counted, "base_sha256", "spans"],

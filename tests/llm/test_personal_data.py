@@ -1,10 +1,11 @@
 """Personal data in odd and very long texts, against the patterns themselves. All data is made up for the test."""
 
+import hashlib
 import random
 import re
 import time
 
-from retailflow.llm.personal_data import Taken, added, fit_on_sample, luhn, proposed, usual
+from retailflow.llm.personal_data import KINDS, Taken, added, find_personal_data, fit_on_sample, luhn, proposed, usual
 from retailflow.llm.tables import keyed_text
 
 PATTERNS = (
@@ -34,6 +35,20 @@ def test_usual_spans_equal_the_patterns():
         assert usual(text) == by_patterns(text), text
 
 
+def test_counts_are_of_the_usual_form(spark):
+    """Data in other forms is listed, and does not change the counts."""
+    texts = {i: f"host 10.0.{i % 256}.7 called +49 30 {1234000 + i} or mail me{i}@mail.example" for i in range(300)}
+    texts |= {300 + i: f"mail me{i} at mail dot example or host 10[.]0[.]{i}[.]7" for i in range(9)} | {400: None, 401: ""}
+    rows = find_personal_data(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(texts)
+    for r in rows:
+        spans = by_patterns(texts[r.doc_id] or "")
+        assert [r[f"n_{kind}"] for kind in KINDS] == [sum(k == own for k, *_ in spans) for own in range(len(KINDS))]
+        usual_form = [f"{KINDS[k]}:{start}:{end}" for k, start, end in spans]
+        assert r.base_sha256 == hashlib.sha256(",".join(usual_form).encode()).hexdigest() and {*usual_form} <= {*r.spans.split(","), ""}
+    assert any(r.doc_id >= 300 and r.spans for r in rows)
+
+
 def test_long_runs_of_zeros():
     assert usual("0" * 5000 + "1.2.3.4") == [(1, 0, 5007)]
     assert usual("0" * 5000 + ".0.0.0") == [(1, 0, 5006)]
