@@ -22,7 +22,7 @@ examples (0.5 without any).
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,8 @@ RATE = 0.1
 DECAY = 1e-3
 #: A document is good from this score on.
 GOOD_FROM = 0.7
+#: Bytes of text whose lines are described at a time; more takes more memory and more time.
+LINES_BYTES = 1 << 20
 #: Of every four documents, those with this remainder are held out of training.
 HELD_OUT = 2
 
@@ -168,6 +170,12 @@ def document_scores(model: dict, own: np.ndarray, sizes: np.ndarray, firsts: np.
     return np.clip(np.add.reduceat(p * n, firsts[:-1]) / np.add.reduceat(n, firsts[:-1]), 0, 1)
 
 
+def scored(model: dict, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The batches in parts of bounded text, with the score of each row."""
+    for part in text_slices(batches, LINES_BYTES):
+        yield part, document_scores(model, *line_features(part.column("text")))
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is kept out of training: crc32 of its key as text, modulo four."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == HELD_OUT, F.lit(False))
@@ -182,7 +190,7 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     chosen = known.groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, LINES_BYTES):
             own, _, firsts = line_features(batch.column("text"))
             for i, label in enumerate(batch.column("quality").to_pylist()):
                 start = firsts[i]
@@ -209,8 +217,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, examples: int = EXAMPLE
     model = fit_on_sample(docs, labels, examples)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(document_scores(model, *line_features(batch.column("text"))))], names=["doc_id", "score"])
+        for part, scores in scored(model, batches):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 
     return docs.mapInArrow(score, "doc_id long, score double").select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
@@ -222,8 +230,8 @@ def good_documents(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     model = fit_on_sample(keyed_text(docs), labels, examples)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield batch.filter(pa.array(document_scores(model, *line_features(batch.column("text"))) >= GOOD_FROM))
+        for part, scores in scored(model, batches):
+            yield part.filter(pa.array(scores >= GOOD_FROM))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +61,7 @@ def broadcast_if_small(df: DataFrame, most: int = SMALL_BYTES) -> DataFrame:
     return F.broadcast(df) if (df.agg(F.sum(row_bytes(df))).first()[0] or 0) <= most else df
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``size`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:

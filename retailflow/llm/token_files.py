@@ -49,7 +49,9 @@ KEYS_IN_BUCKET = 4
 SEEDS_TOGETHER = 256
 ENCODED_TOGETHER = 20_000
 #: Words whose ids a process remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
+#: Bytes of text that are encoded at a time, which bounds a process's memory together with the words it remembers.
+ENCODED_BYTES = 2 << 20
 #: Words of these letters alone, in lower case, pass a tokenizer's clean-up unchanged.
 PLAIN = "[a-zà-öø-ÿ]+"
 #: The same letters in either case.  Others, such as the Turkish capital I with a dot, may change in ways of the tokenizer's own.
@@ -262,7 +264,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, *, end_
         width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
         path, out, keys, sizes = f"ids-{uuid.uuid4().hex}.bin", None, [], []
         fs, name = file_system(folder)
-        for part in text_slices(batches):
+        for part in text_slices(batches, ENCODED_BYTES):
             out = out or fs.open_output_stream(f"{name}/{path}")
             ids, n = encoder.encode(part.column("text"))
             ids = np.insert(ids, np.cumsum(n), end_id)

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -18,7 +19,7 @@ from retailflow.llm.components import components
 from retailflow.llm.exact_copies import exact_copies, grace
 from retailflow.llm.mixing import mix_documents, repeat_documents
 from retailflow.llm.near_copies import near_copies
-from retailflow.llm.quality import document_quality, marginals, score_quality
+from retailflow.llm.quality import document_quality, fit, line_features, marginals, score_quality, scored
 from retailflow.llm.repeated_lines import remove_repeated_lines
 from retailflow.llm.tables import broadcast_if_small, keyed_text
 from retailflow.llm.token_counts import WORD_MARK, count_tokens, token_counts
@@ -190,6 +191,19 @@ def test_short_lines_and_sentences_repeat_too(spark):
     ]
 
 
+def test_scoring_much_text_takes_bounded_memory():
+    lines = pa.array(["Some words, in a line.\nAnd some in the next.\n" * 4, "$$ || ##\n" * 9] * 5)
+    own, _, firsts = line_features(lines)
+    model = fit(own, firsts, np.array([1, 0] * 5))
+    batch = pa.record_batch({"text": ["Some words, in a line.\nAnd $$ in the next.\n" * 100] * 3000})
+    tracemalloc.start()
+    scores = np.concatenate([s for _, s in scored(model, [batch])])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 3000 and np.ptp(scores) < 1e-9
+    assert most < 100 << 20
+
+
 def test_leaks_are_found_with_changed_parameters_only_when_consistent(spark):
     asked = "A train leaves Ulm at 9 and travels 120 km to Bonn while Ulm sends another train after 30 minutes towards the coast"
     other = asked.replace("Ulm", "Gera").replace("Bonn", "Kiel").replace("120", "75").replace("30", "45")
