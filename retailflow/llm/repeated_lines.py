@@ -9,11 +9,11 @@ digest.  Digests are grouped over the whole corpus, the occurrence with the
 smallest key and then the smallest offset stays, and all others are removed.  The result keeps the removed ranges in offsets of the
 original text, so that a removal can be traced or undone.
 
-Counts of a digest are added up before they are exchanged.  A digest that makes
-up at least one ``COMMON``-th of all repeated ones is common; there are at most
-``COMMON`` of them, so their first places go to every task, and their occurrences
-are spread over all tasks.  A line that stands in a third of all documents is no
-task's burden.
+Every occurrence is exchanged once.  A task remembers the digests it met last, and
+an occurrence behind one of them is a repeat whatever the rest of the corpus holds:
+it needs no comparison any more and goes with its document.  Only the others are
+brought together by digest.  So a line that stands in a third of all documents is
+no task's burden.
 
 Defined cases: a null text counts as empty.  White space without words stays.  Rows that repeat key and text are one occurrence.  Rows with
 a null key come first in rank and stay as they are.
@@ -21,21 +21,22 @@ a null key come first in rank and stay as they are.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailflow.llm.tables import cut_lineage, keyed_text, read_documents, text_slices
+from retailflow.llm.tables import keyed_text, read_documents, text_slices
 
 #: Words from which on a sentence is compared by itself.
 LEAST_WORDS = 5
-#: Bound on the digests whose first places are sent to every task.
-COMMON = 10_000
+#: Digests that a task remembers.  A more common one is compared with the other tasks' only once in so many.
+COMMON = 100_000
 UNIT = r"[^\n.!?]*(?:[.!?]+(?![\s])[^\n.!?]*)*[.!?]*\s*"
 
 
@@ -78,12 +79,15 @@ def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 
     ``digest`` of a run of sentences that begins at code point ``at``; ``doc_id``,
     ``version`` (a hash of the text) and the code points ``start`` to ``end`` of
-    the sentence itself.
+    the sentence itself.  Where the task has met the run at an earlier place, ``at``
+    is null and ``digest`` holds the document's key.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit = re.compile(UNIT)
+        first = {}
         for batch in text_slices(batches):
+            batch = batch.take(pc.array_sort_indices(batch.column("doc_id"), null_placement="at_start"))
             rows = []
             for doc_id, version, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version", "text")), strict=True):
                 for line in lines(text, unit):
@@ -91,7 +95,18 @@ def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                     for i, (start, end, _) in enumerate(line):
                         for a, b in compared(sizes, i, least_words):
                             run = " ".join([word for *_, words in line[a:b] for word in words])
-                            rows.append((xxhash.xxh3_128_digest(run.lower()), doc_id, version, line[a][0], start, end))
+                            digest, at = xxhash.xxh3_128_digest(run.lower()), line[a][0]
+                            place = (-math.inf if doc_id is None else doc_id, at, version)
+                            met = first.get(digest)
+                            if met is None or place < met:
+                                if len(first) >= COMMON:
+                                    first.clear()
+                                first[digest] = place
+                            elif place > met:
+                                if doc_id is None:
+                                    continue
+                                digest, at = doc_id.to_bytes(8, "big", signed=True), None
+                            rows.append((digest, doc_id, version, at, start, end))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.binary(), *[pa.int64()] * 2, *[pa.int32()] * 3), strict=True)], names=["digest", "doc_id", "version", "at", "start", "end"])
 
@@ -105,19 +120,11 @@ def remove_repeated_lines(docs: DataFrame, *, least_words: int = LEAST_WORDS, id
     code points taken out of the original text.
     """
     docs = keyed_text(docs, id_col, text_col).withColumn("version", F.xxhash64("text"))
-    found = units(docs, least_words)
-    place = F.struct("doc_id", "at", "version")
-    first = cut_lineage(found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n")).where("first != last").drop("last"))
-    total = first.agg(F.sum("n")).first()[0] or 0
-    common = F.broadcast(first.where(F.col("n") * COMMON >= total).select("digest", F.col("first").alias("common_first")))
-    # An occurrence of a common digest needs no partner any more; its own place spreads it.
-    spread = F.when(F.col("common_first").isNull(), F.col("digest")).otherwise(F.encode(F.concat_ws(":", "doc_id", "at", "start"), "utf-8"))
+    places = Window.partitionBy("digest").orderBy("doc_id", "at", "version")
     removed = (
-        found.join(common, "digest", "left")
-        .where(F.col("common_first").isNull() | (place != F.col("common_first")))
-        .select(spread.alias("digest"), "doc_id", "version", "at", "start", "end", F.col("common_first").isNotNull().alias("common"))
-        .join(first.where(F.col("n") * COMMON < total).select("digest", "first"), "digest", "left")
-        .where(F.col("common") | (place != F.col("first")))
+        units(docs, least_words)
+        .withColumn("place", F.rank().over(places))
+        .where(F.col("at").isNull() | (F.col("place") > 1))
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
     )

@@ -166,6 +166,21 @@ def test_common_and_rare_lines_are_removed_alike(docs, monkeypatch):
     assert {tuple(r) for r in remove_repeated_lines(docs).select("doc_id", "text", "n_removed").collect()} == spread
 
 
+def test_lines_are_exchanged_once_and_a_common_one_meets_in_no_task(spark):
+    texts = [f"This notice stands below every page.\nBut page number {i} is like no other." for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2).cache()
+    assert texts_of(remove_repeated_lines(docs)) == {i: text if i == 0 else text.split("\n")[1] for i, text in enumerate(texts)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = remove_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Lines by digest, what is removed by document, and the documents themselves.
+    assert plan.count("Exchange hashpartitioning") == 3
+    found = repeated_lines.units(keyed_text(docs).withColumn("version", F.xxhash64("text")))
+    assert found.count() == 400 and found.groupBy("digest").count().agg(F.max("count")).first()[0] <= 2
+
+
 def test_many_lines_leave_a_long_text_quickly(spark):
     lines = [f"made-up line number {i} of a very long text\n" for i in range(30_000)]
     docs = spark.createDataFrame([(1, "".join(lines)), (2, "Ünlike.\n" + "".join(lines[::-1]) + "The end")], "doc_id long, text string")
