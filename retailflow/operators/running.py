running_rewards: exchange every purchase once, with its name once

Symptom: running_rewards wrote and read 50.5 MB of shuffle for 0.018 GB of purchases.
Evidence: The plan had two exchanges of all rows in a row. The flag for a missing name is constant where names are never null, so Spark drops it from the window's columns and deals the rows out again. Every row also carried its name twice and its points twice.
Fix: A key that is never null stands for itself, without a flag. Other keys travel as their stand-in only and are restored behind the join. Points are widened after the exchange.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 302 -> 229 s, shuffle 0.62 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 126 -> 86 MB; at 6 GB of input CPU 697 -> 426 s, shuffle 3.59 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.15 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 252 -> 273 MB; with hot keys, at 1 GB of input CPU 283 -> 254 s, shuffle 0.59 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 126 -> 92 MB.

@@ -68,14 +68,22 @@ def running_total(
 
     # Non-null stand-ins for the keys (value, is-null flag) so that the carry
     # join is a plain equi-join on the very columns the rows are exchanged by.
+    # Keys that are never null stand for themselves: their flag would be a
+    # constant, which the window drops from its columns, and the rows would be
+    # exchanged again.
     part: list[str] = []
     staged = df
+    restored = {c: F.col(c) for c in cols}
     for i, k in enumerate(keys):
+        if not df.schema[k].nullable:
+            part.append(k)
+            continue
         staged = staged.withColumn(f"_rt_k{i}", F.coalesce(F.col(k), _filler(df.schema[k].dataType)))
         staged = staged.withColumn(f"_rt_n{i}", F.col(k).isNull())
         part += [f"_rt_k{i}", f"_rt_n{i}"]
+        restored[k] = F.when(~F.col(f"_rt_n{i}"), F.col(f"_rt_k{i}")).alias(k)
 
-    sliced = add_slice(staged, order, quantile_cuts(df, order, slices), _SLICE).withColumn("_rt_v", val)
+    sliced = add_slice(staged, order, quantile_cuts(df, order, slices), _SLICE)
     if leading is not None:
         sliced = sliced.withColumn(_SLICE, F.when(F.coalesce(F.col(leading), F.lit(False)), F.lit(0)).otherwise(F.col(_SLICE)))
     exchanged = sliced.repartition(*part, _SLICE)
@@ -83,8 +91,8 @@ def running_total(
     within = Window.partitionBy(*part, _SLICE).orderBy(*first, F.col(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = exchanged.withColumn("_rt_run", F.sum("_rt_v").over(within))
+    running = exchanged.withColumn("_rt_run", F.sum(val).over(within))
 
-    carries = earlier_slices(sliced, part, _SLICE, F.sum("_rt_v"), F.sum, "_rt_carry")
+    carries = earlier_slices(sliced, part, _SLICE, F.sum(val), F.sum, "_rt_carry")
     joined = running.join(carries, [*part, _SLICE], "left")
-    return joined.select(*cols, (F.col("_rt_run") + F.coalesce(F.col("_rt_carry"), F.lit(0))).alias(out))
+    return joined.select(*restored.values(), (F.col("_rt_run") + F.coalesce(F.col("_rt_carry"), F.lit(0))).alias(out))

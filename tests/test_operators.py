@@ -70,3 +70,18 @@ def test_running_total_matches_brute_force(spark):
         out = running_total(df, ["name", "grp"], "seq", "v", "t", leading="lead", slices=slices)
         got = {r.seq: r.t for r in out.filter("seq IS NOT NULL").collect()}
         assert got == expected, slices
+
+
+@pytest.mark.parametrize("nulls", [True, False])
+def test_running_total_returns_rows_as_they_were(spark, nulls):
+    from retailflow.operators.running import running_total
+
+    # Null and empty names, a row that comes twice and a missing value.
+    rows = [(1, "", 5), (2, "", 1), (2, "", 1), (3, "a", None), (4, "a", 2)] + [(5, None, 7), (6, None, 1)] * nulls
+    totals = [5, 6, 7, 0, 2, 7, 8]
+    df = spark.createDataFrame(rows, f"seq long, name string{'' if nulls else ' NOT NULL'}, v int")
+    for slices in (1, 3):
+        out = running_total(df, "name", "seq", "v", "t", slices=slices)
+        assert out.columns == ["seq", "name", "v", "t"]
+        assert sorted(out.collect(), key=lambda r: (r.seq, r.t)) == [(*r, t) for r, t in zip(rows, totals)]
+    assert running_total(df.where("seq < 0"), "name", "seq", "v", "t").collect() == []

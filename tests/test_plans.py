@@ -1,5 +1,7 @@
 """Physical plans: built-in expressions only, one scan for fan-outs, pushdown."""
 
+from itertools import pairwise
+
 import pytest
 
 from retailflow.plans import purchases as P
@@ -42,6 +44,13 @@ def test_department_filter_reaches_no_payload_copies(spark, small):
     assert plan.count("from_json") == 1
 
 
+@pytest.mark.parametrize("query", [P.running_rewards, P.running_rewards_by_account], ids=lambda q: q.__name__)
+def test_running_totals_exchange_no_row_twice_in_a_row(spark, small, query):
+    steps = _plan(query(spark, small)).splitlines()
+    assert any("Exchange hashpartitioning" in step for step in steps)
+    assert not any("Exchange" in above and "Exchange" in below for above, below in pairwise(steps))
+
+
 def test_projection_pruned_at_scan(spark, small):
     plan = _plan(P.purchase_patterns(spark, small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
