running_rewards: cut only names with many purchases into slices

Symptom: Half of what running_rewards shuffled were not purchases but sums of earlier slices: 14.7 of 28.6 MB for 0.018 GB of input.
Evidence: Every name was cut into as many slices as there are shuffle partitions, though few have enough purchases to burden a task. Each name's sum per slice was then exchanged three times: to add it up, to order it by name and to join it back. More partitions mean more such sums.
Fix: One narrow pass counts purchases per hash bucket of the names. Only names in crowded buckets are cut into slices and need sums of earlier ones; the others are added up whole, each with at most a sixteenth of an even slice. Spark still joins these sums by their measured size, so they are broadcast only while they are small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 302 -> 229 s, shuffle 0.62 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 126 -> 86 MB; at 6 GB of input CPU 697 -> 426 s, shuffle 3.59 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.15 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 252 -> 273 MB; with hot keys, at 1 GB of input CPU 283 -> 254 s, shuffle 0.59 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 126 -> 92 MB.

@@ -3,21 +3,22 @@
 A running total is a window sum over ``partitionBy(key).orderBy(order)``.
 Spark evaluates one window partition in one task, so a key that holds a
 large share of all rows (a walk-in account, the ``null,null`` name) would
-land whole in one task.  The input is therefore cut into slices of the
-order (see ``operators.slices``), and every key is summed per slice:
+land whole in one task.  Keys with many rows are therefore cut into slices of
+the order (see ``operators.slices``) and summed per slice; all others stay
+whole, as a single slice:
 
 1. rows are exchanged by ``(key, slice)``;
 2. a window over ``(key, slice)`` gives each row its running sum within the
    slice;
 3. a second, narrow pass (Catalyst prunes it to the key, order and value
-   columns) sums each ``(key, slice)`` with map-side partial aggregation,
-   and a small window over each key's slices gives the carry: the sum of
-   the key's earlier slices;
+   columns) sums each ``(key, slice)`` of the cut keys with map-side partial
+   aggregation, and a small window over each key's slices gives the carry:
+   the sum of the key's earlier slices;
 4. the carries join back on ``(key, slice)``; the big side is already
    partitioned and sorted for that join, only the carries move.
 
-A hot key thus spreads over as many tasks as there are slices and no key is
-gathered in one task.  The plan is the same for every input.
+A hot key thus spreads over as many tasks as there are slices, and only hot
+keys pay for it: the many others have no carries to work out and move.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailflow.operators.slices import add_slice, earlier_slices, quantile_cuts
+from retailflow.operators.slices import add_slice, crowded, earlier_slices, quantile_cuts
 
 _SLICE = "_rt_slice"
 
@@ -58,19 +59,19 @@ def running_total(
     ``leading`` names a boolean column marking rows that precede all others
     of their key whatever their ``order`` (for example a saved opening
     balance); their ``order`` may be null.  ``slices`` is their number, by default
-    that of the shuffle partitions.  ``df`` is read three times, the first two for
+    that of the shuffle partitions.  ``df`` is read four times, three of them for
     few columns, so it should be a table, not a long computation.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     cols = df.columns
-    val = F.coalesce(F.col(value).cast("long"), F.lit(0))
+    # Sums of whole numbers have 64 bits anyway; a widened copy would only be exchanged too.
+    whole = isinstance(df.schema[value].dataType, T.IntegralType)
+    val = F.col(value) if whole else F.col(value).cast("long")
     first = [F.col(leading).desc()] if leading is not None else []
 
     # Non-null stand-ins for the keys (value, is-null flag) so that the carry
     # join is a plain equi-join on the very columns the rows are exchanged by.
-    # Keys that are never null stand for themselves: their flag would be a
-    # constant, which the window drops from its columns, and the rows would be
-    # exchanged again.
+    # Keys that are never null stand for themselves.
     part: list[str] = []
     staged = df
     restored = {c: F.col(c) for c in cols}
@@ -83,16 +84,17 @@ def running_total(
         part += [f"_rt_k{i}", f"_rt_n{i}"]
         restored[k] = F.when(~F.col(f"_rt_n{i}"), F.col(f"_rt_k{i}")).alias(k)
 
-    sliced = add_slice(staged, order, quantile_cuts(df, order, slices), _SLICE)
-    if leading is not None:
-        sliced = sliced.withColumn(_SLICE, F.when(F.coalesce(F.col(leading), F.lit(False)), F.lit(0)).otherwise(F.col(_SLICE)))
-    exchanged = sliced.repartition(*part, _SLICE)
+    spread = crowded(staged, part, slices)
+    sliced = add_slice(staged, order, quantile_cuts(staged.where(spread), order, slices), _SLICE)
+    later = spread if leading is None else spread & ~F.coalesce(F.col(leading), F.lit(False))
+    sliced = sliced.withColumn(_SLICE, F.when(later, F.col(_SLICE)).otherwise(F.lit(0)))
 
     within = Window.partitionBy(*part, _SLICE).orderBy(*first, F.col(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = exchanged.withColumn("_rt_run", F.sum(val).over(within))
+    running = sliced.withColumn("_rt_run", F.sum(val).over(within))
 
-    carries = earlier_slices(sliced, part, _SLICE, F.sum(val), F.sum, "_rt_carry")
+    carries = earlier_slices(sliced.where(spread), part, _SLICE, F.sum(val), F.sum, "_rt_carry")
     joined = running.join(carries, [*part, _SLICE], "left")
-    return joined.select(*restored.values(), (F.col("_rt_run") + F.coalesce(F.col("_rt_carry"), F.lit(0))).alias(out))
+    total = F.coalesce(F.col("_rt_run"), F.lit(0)) + F.coalesce(F.col("_rt_carry"), F.lit(0))
+    return joined.select(*restored.values(), total.alias(out))

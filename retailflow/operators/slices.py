@@ -25,13 +25,33 @@ def position(order: Column | str) -> Column:
     return (F.col(order) if isinstance(order, str) else order).cast("double")
 
 
+def slice_count(df: DataFrame, slices: int | None = None) -> int:
+    """How many slices to cut, by default as many as there are shuffle partitions."""
+    return slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def crowded(df: DataFrame, keys: list[str], slices: int | None = None) -> Column:
+    """Whether a row's key may have too many rows to leave them in one task.
+
+    Rows are counted per hash bucket of their keys, so there are only as many
+    counts as the slices ask for, however many keys there are.  All keys of a
+    bucket with more than a sixteenth of an even slice count as crowded; every
+    other key has fewer rows than that.
+    """
+    slices = slice_count(df, slices)
+    bucket = F.pmod(F.hash(*keys), F.lit(32 * slices))
+    counts = df.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    limit = sum(r["rows"] for r in counts) / (16 * slices)
+    return bucket.isin([r["bucket"] for r in counts if r["rows"] > limit])
+
+
 def quantile_cuts(df: DataFrame, order: Column | str, slices: int | None = None) -> list[float]:
     """Values that cut ``df`` into slices with about equally many rows.
 
     One pass over one column; the sketches it merges stay small however many rows
     there are.  By default there are as many slices as shuffle partitions.
     """
-    slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slice_count(df, slices)
     if slices < 2:
         return []
     shares = [i / slices for i in range(1, slices)]

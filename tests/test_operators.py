@@ -72,6 +72,28 @@ def test_running_total_matches_brute_force(spark):
         assert got == expected, slices
 
 
+def test_running_total_spreads_only_keys_with_many_rows(spark):
+    from retailflow.operators.running import running_total
+    from retailflow.operators.slices import crowded
+
+    # Every other row has no name, the rest have 500 names in turn.
+    names = [None if seq % 2 else f"n{seq % 1000}" for seq in range(4000)]
+    df = spark.createDataFrame(list(enumerate(names)), "seq long, name string").withColumn("v", F.lit(1))
+    spread = {r.name for r in df.where(crowded(df, ["name"], 4)).select("name").distinct().collect()}
+    assert None in spread and len(spread) < 50
+
+    seen, expected = {}, []
+    for name in names:
+        seen[name] = seen.get(name, 0) + 1
+        expected.append(seen[name])
+    out = running_total(df, "name", "seq", "v", "t", slices=4)
+    assert [r.t for r in out.orderBy("seq").collect()] == expected
+
+    # Without a key to spread, the rows themselves are all that is exchanged.
+    rare = running_total(df.withColumn("name", F.col("seq").cast("string")), "name", "seq", "v", "t", slices=4)
+    assert rare._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 @pytest.mark.parametrize("nulls", [True, False])
 def test_running_total_returns_rows_as_they_were(spark, nulls):
     from retailflow.operators.running import running_total
